@@ -8,20 +8,10 @@ as a Python mapping to embed in text expressions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from textlake.functions.lexicon import collect_lookup, first_entry_per_key
 from textlake.sources.tables import contractions, slang_terms
 
-LEXICON_SCHEMA = T.StructType(
-    [
-        T.StructField("entry_no", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
-
 def contraction_table(spark: SparkSession, folder: str) -> DataFrame:
     """Contraction -> expansion, the earliest entry per contraction."""
     return first_entry_per_key(contractions(spark, folder), "original", "replacement")
