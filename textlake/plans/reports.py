@@ -413,3 +413,302 @@ def late_event_report(spark: SparkSession, folder: str, late_seconds: int = 3600
     return events.where(delay_us > late_seconds * 1_000_000).select(
         "event_id", "event_time", "received_at", F.floor(delay_us / 1_000_000).cast("long").alias("delay_seconds")
     )
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names. Tests run
+# each one and compare it with the query of the same name above.
+
+_BLANKLESS = r"regexp_matches(query, '[^ \t\n\r\f\v]')"
+_LATEST_LINES = """
+    WITH ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) AS rn
+        FROM query_reports
+    ), versions AS (
+        SELECT line_id, count(DISTINCT loaded_at) AS versions FROM query_reports GROUP BY line_id
+    ), latest AS (
+        SELECT ranked.* EXCLUDE (rn), versions.versions
+        FROM ranked JOIN versions USING (line_id) WHERE rn = 1
+    )
+"""
+_TERM = r"trim(regexp_replace(lower(query), '[ \t\n\r\f\v]+', ' ', 'g'), ' ')"
+
+SELECT_ROLES_SQL = "SELECT line_id, loaded_at, category, query, keyword FROM query_reports"
+
+DROP_NULL_ROLES_SQL = """
+SELECT line_id, loaded_at, query, keyword FROM query_reports
+WHERE query IS NOT NULL AND keyword IS NOT NULL
+"""
+
+DROP_BLANK_QUERIES_SQL = f"SELECT line_id, loaded_at, query FROM query_reports WHERE {_BLANKLESS}"
+
+DEDUP_QUERIES_KEEP_ONE_SQL = """
+SELECT query, line_id, loaded_at, rows FROM (
+    SELECT query, line_id, loaded_at,
+           count(*) OVER (PARTITION BY query) AS rows,
+           row_number() OVER (PARTITION BY query ORDER BY line_id, loaded_at) AS rn
+    FROM query_reports
+) WHERE rn = 1
+"""
+
+DEDUP_QUERIES_DROP_ALL_SQL = """
+SELECT query, line_id, loaded_at FROM (
+    SELECT query, line_id, loaded_at, count(*) OVER (PARTITION BY query) AS n FROM query_reports
+) WHERE n = 1
+"""
+
+FILTER_REPORT_QUERIES_SQL = f"""
+SELECT query, line_id, loaded_at FROM (
+    SELECT query, line_id, loaded_at,
+           row_number() OVER (PARTITION BY query ORDER BY line_id, loaded_at) AS rn
+    FROM query_reports
+) WHERE rn = 1 AND {_BLANKLESS}
+"""
+
+FILTER_QUERIES_STRICT_SQL = f"""
+SELECT query, line_id, loaded_at FROM (
+    SELECT query, line_id, loaded_at, count(*) OVER (PARTITION BY query) AS n FROM query_reports
+) WHERE n = 1 AND {_BLANKLESS}
+"""
+
+REPORT_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM query_reports"
+
+LATEST_REPORT_LINES_SQL = (
+    _LATEST_LINES + "SELECT line_id, loaded_at, versions, keyword_id, query, clicks, cost FROM latest"
+)
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT DISTINCT line_id, loaded_at,
+       CAST(('0x' || substr(md5(CAST(line_id AS VARCHAR)), 1, 8))::BIGINT % 10 AS INTEGER) AS bucket,
+       ('0x' || substr(md5(CAST(line_id AS VARCHAR)), 1, 8))::BIGINT % 10 IN (8, 9) AS is_test
+FROM query_reports
+"""
+
+SAMPLE_REPORT_ROWS_SQL = """
+SELECT line_id, loaded_at, query FROM query_reports
+WHERE ('0x' || substr(md5(CAST(line_id AS VARCHAR)), 1, 8))::BIGINT % 100 < 30
+"""
+
+LOAD_CONTRACTION_MAP_SQL = """
+SELECT original, arg_min(replacement, entry_no) AS replacement FROM contractions
+WHERE original IS NOT NULL AND original <> '' GROUP BY original
+"""
+
+LOAD_SLANG_MAP_SQL = """
+SELECT slang, arg_min(meaning, entry_no) AS meaning FROM slang_terms
+WHERE slang IS NOT NULL AND slang <> '' GROUP BY slang
+"""
+
+CATEGORY_PERFORMANCE_SQL = (
+    _LATEST_LINES
+    + """
+SELECT lower(trim(category, ' ')) AS category, count(*) AS lines,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       sum(cost) AS cost, sum(conversions) AS conversions, sum(net_revenue) AS net_revenue,
+       CASE WHEN sum(impressions) <> 0 THEN sum(clicks) / sum(impressions) END AS ctr
+FROM latest GROUP BY 1
+"""
+)
+
+DAILY_KEYWORD_PERFORMANCE_SQL = (
+    _LATEST_LINES
+    + """
+SELECT report_date, keyword_id, count(*) AS lines,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       sum(cost) AS cost, sum(conversions) AS conversions, sum(net_revenue) AS net_revenue
+FROM latest GROUP BY report_date, keyword_id
+"""
+)
+
+TOP_SEARCH_TERMS_PER_CATEGORY_SQL = (
+    _LATEST_LINES
+    + f"""
+, sums AS (
+    SELECT lower(trim(category, ' ')) AS category, {_TERM} AS term, CAST(sum(clicks) AS BIGINT) AS clicks
+    FROM latest WHERE category IS NOT NULL AND query IS NOT NULL AND {_TERM} <> ''
+    GROUP BY 1, 2
+)
+SELECT category, CAST(rank AS INTEGER) AS rank, term, clicks FROM (
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY clicks DESC, term) AS rank FROM sums
+) WHERE rank <= 10
+"""
+)
+
+WASTED_SPEND_TERMS_SQL = (
+    _LATEST_LINES
+    + f"""
+SELECT keyword_id, {_TERM} AS term, CAST(sum(clicks) AS BIGINT) AS clicks, sum(cost) AS cost
+FROM latest WHERE keyword_id IS NOT NULL AND query IS NOT NULL AND {_TERM} <> ''
+GROUP BY 1, 2
+HAVING sum(clicks) >= 20 AND coalesce(sum(conversions), 0) = 0 AND sum(cost) > 0
+"""
+)
+
+MATCH_TYPE_CONFORMANCE_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT line_id, loaded_at, match_type,
+           {_TERM} AS q,
+           trim(regexp_replace(lower(keyword), '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), ' ') AS k
+    FROM query_reports WHERE query IS NOT NULL AND keyword IS NOT NULL
+), rel AS (
+    SELECT match_type,
+           CASE WHEN k = '' THEN 'none'
+                WHEN q = k THEN 'equal'
+                WHEN contains(' ' || q || ' ', ' ' || k || ' ') THEN 'phrase'
+                WHEN list_has_all(string_split(q, ' '), string_split(k, ' ')) THEN 'all_words'
+                WHEN list_has_any(string_split(q, ' '), string_split(k, ' ')) THEN 'partial'
+                ELSE 'none' END AS relation
+    FROM lines
+)
+SELECT match_type, relation, count(*) AS rows FROM rel GROUP BY ALL
+"""
+
+GEO_COST_CELLS_SQL = (
+    _LATEST_LINES
+    + """
+SELECT CAST(floor(user_latitude) AS INTEGER) AS cell_lat, CAST(floor(user_longitude) AS INTEGER) AS cell_lon,
+       count(*) AS lines, CAST(sum(clicks) AS BIGINT) AS clicks, sum(cost) AS cost
+FROM latest
+WHERE user_latitude IS NOT NULL AND user_longitude IS NOT NULL
+  AND NOT (user_latitude = 0 AND user_longitude = 0)
+  AND user_latitude BETWEEN -90 AND 90 AND user_longitude BETWEEN -180 AND 180
+GROUP BY 1, 2
+"""
+)
+
+REPORT_DELIVERY_AUDIT_SQL = """
+WITH d AS (
+    SELECT source_file, line_id, loaded_at, count(*) AS copies, min(report_date) AS report_date
+    FROM query_reports GROUP BY ALL
+), f AS (
+    SELECT line_id, min(loaded_at) AS first_loaded FROM query_reports GROUP BY line_id
+)
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS rows, CAST(sum(copies) - count(*) AS BIGINT) AS repeated,
+       CAST(sum(CASE WHEN d.loaded_at > f.first_loaded THEN 1 ELSE 0 END) AS BIGINT) AS corrections,
+       CAST(sum(CASE WHEN epoch_us(d.loaded_at) > (epoch(CAST(report_date AS TIMESTAMP)) + 604800) * 1000000
+                THEN 1 ELSE 0 END) AS BIGINT) AS late
+FROM d JOIN f USING (line_id) GROUP BY source_file
+"""
+
+VALIDATE_REPORT_ROWS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (line_id, loaded_at) * FROM query_reports),
+flagged AS (
+    SELECT line_id, loaded_at, list_filter([
+        CASE WHEN query IS NULL OR NOT regexp_matches(query, '[^ \\t\\n\\r\\f\\v]') THEN 'query_missing' END,
+        CASE WHEN keyword IS NULL OR trim(keyword, ' ') = '' THEN 'keyword_missing' END,
+        CASE WHEN category IS NULL THEN 'category_missing' END,
+        CASE WHEN clicks > impressions THEN 'clicks_over_impressions' END,
+        CASE WHEN cost < 0 THEN 'negative_cost' END,
+        CASE WHEN lower(CAST(avg_position AS VARCHAR)) = 'nan' OR lower(CAST(cost_keyword AS VARCHAR)) = 'nan'
+                  THEN 'nan_metric' END,
+        CASE WHEN user_latitude IS NULL OR user_longitude IS NULL
+                  OR (user_latitude = 0 AND user_longitude = 0)
+                  OR NOT (user_latitude BETWEEN -90 AND 90)
+                  OR NOT (user_longitude BETWEEN -180 AND 180) THEN 'bad_location' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM lines
+)
+SELECT line_id, loaded_at, reasons FROM flagged WHERE len(reasons) > 0
+"""
+
+_CURRENT_CATALOGUE = """
+    WITH last AS (
+        SELECT keyword_id,
+               arg_max(struct_pack(op := op, keyword_text := keyword_text, match_type := match_type,
+                                   category := category, max_cpc := max_cpc, status := status,
+                                   changed_at := changed_at),
+                       struct_pack(a := changed_at, b := change_id)) AS c
+        FROM keyword_changes GROUP BY keyword_id
+    ), current AS (
+        SELECT coalesce(k.keyword_id, l.keyword_id) AS keyword_id, k.ad_group_id, k.campaign_id, k.account_id,
+               CASE WHEN l.c IS NULL THEN k.keyword_text ELSE l.c.keyword_text END AS keyword_text,
+               CASE WHEN l.c IS NULL THEN k.match_type ELSE l.c.match_type END AS match_type,
+               CASE WHEN l.c IS NULL THEN k.category ELSE l.c.category END AS category,
+               CASE WHEN l.c IS NULL THEN k.max_cpc ELSE l.c.max_cpc END AS max_cpc,
+               CASE WHEN l.c IS NULL THEN k.status ELSE l.c.status END AS status,
+               CASE WHEN l.c IS NULL THEN k.updated_at ELSE l.c.changed_at END AS updated_at
+        FROM ad_keywords k FULL OUTER JOIN last l ON k.keyword_id = l.keyword_id
+        WHERE l.c IS NULL OR l.c.op <> 'D'
+    )
+"""
+
+MERGE_KEYWORD_CHANGES_SQL = _CURRENT_CATALOGUE + "SELECT * FROM current"
+
+ORPHAN_REPORT_KEYWORDS_SQL = (
+    _CURRENT_CATALOGUE
+    + """
+SELECT keyword_id, count(*) AS rows, count(DISTINCT line_id) AS lines
+FROM query_reports WHERE keyword_id IS NOT NULL
+  AND keyword_id NOT IN (SELECT keyword_id FROM current)
+GROUP BY keyword_id
+"""
+)
+
+KEYWORD_HISTORY_SQL = """
+WITH ch AS (SELECT DISTINCT ON (change_id) * FROM keyword_changes),
+ordered AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY keyword_id ORDER BY changed_at, change_id) AS valid_to FROM ch
+),
+versions AS (
+    SELECT keyword_id,
+           CAST(row_number() OVER (PARTITION BY keyword_id ORDER BY changed_at, change_id) AS INTEGER) AS version_no,
+           keyword_text, category, max_cpc, status, changed_at AS valid_from, valid_to
+    FROM ordered WHERE op <> 'D'
+),
+first_change AS (SELECT keyword_id, min(changed_at) AS valid_to FROM ch GROUP BY keyword_id)
+SELECT k.keyword_id, 0 AS version_no, k.keyword_text, k.category, k.max_cpc, k.status,
+       k.created_at AS valid_from, f.valid_to
+FROM ad_keywords k LEFT JOIN first_change f USING (keyword_id)
+UNION ALL
+SELECT * FROM versions
+"""
+
+_URL_RE2 = (
+    r"(https?://|site:)?[a-z0-9]+([-.][a-z0-9]+){0,126}\.[a-z]{2,5}(:[0-9]{1,5})?(/[^\n\r\x{85}\x{2028}\x{2029}]*)?"
+)
+_DOMAIN = """
+    CASE WHEN len(labels) < 3 THEN labels[1]
+         WHEN labels[len(labels) - 1] = 'co' THEN labels[len(labels) - 2]
+         ELSE labels[len(labels) - 1] END
+"""
+
+LANDING_PAGE_TEXT_SQL = r"""
+SELECT page_id,
+       regexp_replace(trim(regexp_replace(html, '<[^>\n\r\x{85}\x{2028}\x{2029}]*>', '', 'g'), ' '),
+                      '[ \t\n\r\f\v]{2,}', ' ', 'g') AS text
+FROM landing_pages
+"""
+
+LANDING_PAGE_DOMAINS_SQL = f"""
+WITH p AS (
+    SELECT url, CASE WHEN regexp_full_match(url, '{_URL_RE2}')
+                     THEN string_split(regexp_extract(url, '^(?:https?://|site:)?([a-z0-9.-]+)', 1), '.') END AS labels
+    FROM landing_pages
+)
+SELECT CASE WHEN labels IS NOT NULL THEN {_DOMAIN} END AS domain, count(*) AS pages, count(DISTINCT url) AS urls
+FROM p GROUP BY 1
+"""
+
+QUERY_DOMAIN_MENTIONS_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, loaded_at, query FROM query_reports WHERE query IS NOT NULL),
+words AS (
+    SELECT line_id, loaded_at, unnest(string_split(rtrim(query, ' '), ' ')) AS w FROM lines
+),
+urls AS (
+    SELECT line_id, loaded_at,
+           string_split(regexp_extract(w, '^(?:https?://|site:)?([a-z0-9.-]+)', 1), '.') AS labels
+    FROM words WHERE regexp_full_match(w, '{_URL_RE2}')
+)
+SELECT {_DOMAIN} AS domain, count(*) AS mentions, count(DISTINCT (line_id, loaded_at)) AS rows
+FROM urls GROUP BY 1
+"""
+
+LATE_EVENT_REPORT_SQL = """
+WITH first AS (
+    SELECT event_id, min(received_at) AS received_at, arg_min(event_time, received_at) AS event_time
+    FROM search_events GROUP BY event_id
+)
+SELECT event_id, event_time, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
+FROM first WHERE epoch_us(received_at) - epoch_us(event_time) > CAST(3600 AS BIGINT) * 1000000
+"""
