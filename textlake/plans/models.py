@@ -175,3 +175,32 @@ def classify_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = landing_page_text(spark, folder).where(F.col("text").isNotNull() & (F.col("text") != ""))
     return clf.predict_category(pages, text="text").select("page_id", "predicted_category")
 
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names. Tests run
+# each one and compare it with the query of the same name above. Hashed buckets need
+# MurmurHash3, which DuckDB lacks, so the bucket and model queries are checked in Python.
+
+_TOKENS = r"""CASE WHEN query IS NULL THEN NULL
+     WHEN regexp_full_match(query, '[ \t\n\r\f\v]+') THEN []::VARCHAR[]
+     ELSE regexp_split_to_array(regexp_replace(lower(query), '[ \t\n\r\f\v]+$', ''), '[ \t\n\r\f\v]') END"""
+
+INDEX_CATEGORY_LABELS_SQL = """
+SELECT category, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS DOUBLE) AS label
+FROM query_reports WHERE category IS NOT NULL GROUP BY category
+"""
+
+TOKENIZE_QUERIES_SQL = f"SELECT DISTINCT line_id, loaded_at, {_TOKENS} AS tokens FROM query_reports"
+
+QUERY_TERM_COUNTS_SQL = f"""
+WITH lines AS (SELECT DISTINCT line_id, loaded_at, query FROM query_reports WHERE query IS NOT NULL),
+terms AS (SELECT line_id, loaded_at, unnest({_TOKENS}) AS term FROM lines),
+stats AS (
+    SELECT term, count(*) AS total, count(DISTINCT (line_id, loaded_at)) AS docs FROM terms GROUP BY term
+)
+SELECT term, total, docs, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (ORDER BY total DESC, term) - 1 AS rank FROM stats
+) WHERE rank < 262144
+"""

@@ -217,3 +217,101 @@ def clean_report_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The raw query run through the whole cleaning chain."""
     steps = clean_steps(load_contraction_map(spark, folder), load_slang_map(spark, folder))
     return apply_steps(report_lines(spark, folder, "query"), "query", steps)
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names. Tests run
+# each one and compare it with the query of the same name above. Words are split at
+# single spaces after trailing spaces are removed, as the operators define them.
+
+_WORDS = "string_split(rtrim(query, ' '), ' ')"
+_URL_RE2 = (
+    r"(https?://|site:)?[a-z0-9]+([-.][a-z0-9]+){0,126}\.[a-z]{2,5}(:[0-9]{1,5})?(/[^\n\r\x{85}\x{2028}\x{2029}]*)?"
+)
+_LABELS = "string_split(regexp_extract(w, '^(?:https?://|site:)?([a-z0-9.-]+)', 1), '.')"
+_DOMAIN = f"""CASE WHEN len({_LABELS}) < 3 THEN {_LABELS}[1]
+         WHEN {_LABELS}[len({_LABELS}) - 1] = 'co' THEN {_LABELS}[len({_LABELS}) - 2]
+         ELSE {_LABELS}[len({_LABELS}) - 1] END"""
+
+
+def _per_line(expr: str) -> str:
+    return f"SELECT DISTINCT line_id, loaded_at, {expr} AS query FROM query_reports"
+
+
+def _map_words(word_expr: str) -> str:
+    return f"array_to_string(list_transform({_WORDS}, lambda w: {word_expr}), ' ')"
+
+
+def _lookup_sql(table: str, key: str, value: str) -> str:
+    return f"""
+WITH lines AS (SELECT DISTINCT line_id, loaded_at, query FROM query_reports),
+lookup AS (
+    SELECT {key} AS k, arg_min({value}, entry_no) AS v FROM {table}
+    WHERE {key} IS NOT NULL AND {key} <> '' GROUP BY {key}
+),
+words AS (
+    SELECT line_id, loaded_at, unnest({_WORDS}) AS w, generate_subscripts({_WORDS}, 1) AS pos
+    FROM lines WHERE query IS NOT NULL
+),
+replaced AS (
+    SELECT line_id, loaded_at, string_agg(CASE WHEN w <> '' THEN coalesce(v, w) ELSE w END, ' ' ORDER BY pos) AS query
+    FROM words LEFT JOIN lookup ON w = k GROUP BY line_id, loaded_at
+)
+SELECT l.line_id, l.loaded_at, r.query FROM lines l LEFT JOIN replaced r USING (line_id, loaded_at)
+"""
+
+
+LOWERCASE_QUERIES_SQL = _per_line("lower(query)")
+SQUEEZE_QUERY_WHITESPACE_SQL = _per_line(r"regexp_replace(trim(query, ' '), '[ \t\n\r\f\v]{2,}', ' ', 'g')")
+DROP_SHORT_WORDS_SQL = _per_line(f"array_to_string(list_filter({_WORDS}, lambda w: length(w) > 3), ' ')")
+STRIP_LEADING_DIGITS_SQL = _per_line("regexp_replace(query, '^[0-9]+', '')")
+REPLACE_DIGITS_SQL = _per_line("regexp_replace(query, '[0-9]+', '', 'g')")
+BLANK_DIGIT_WORDS_SQL = _per_line(_map_words("CASE WHEN regexp_matches(w, '[0-9]') THEN '' ELSE w END"))
+_PUNCT_SQL = tx.ASCII_PUNCTUATION.replace("'", "''")
+_SPACES_SQL = " " * len(tx.ASCII_PUNCTUATION)
+PUNCTUATION_TO_SPACE_SQL = _per_line(f"translate(query, '{_PUNCT_SQL}', '{_SPACES_SQL}')")
+SPLIT_CAMEL_CASE_SQL = _per_line(
+    _map_words(
+        "CASE WHEN regexp_matches(w, '[A-Z][^A-Z]') "
+        "THEN array_to_string(regexp_extract_all(w, '[A-Z][^A-Z]+'), ' ') ELSE w END"
+    )
+)
+REMOVE_CHARACTERS_SQL = _per_line("translate(query, 'çñ', '')")
+BLANK_LISTED_WORDS_SQL = _per_line(_map_words("CASE WHEN w IN ('good', 'bad') THEN '' ELSE w END"))
+REMOVE_NON_ASCII_SQL = _per_line(r"regexp_replace(query, '[^\x00-\x7F]+', '', 'g')")
+REMOVE_PHRASES_SQL = _per_line("regexp_replace(query, 'good bye|bad|friend', '', 'g')")
+STRIP_HTML_SQL = _per_line(r"regexp_replace(query, '&bnsp;|<[^>\n\r\x{85}\x{2028}\x{2029}]*>', '', 'g')")
+STRIP_EDGE_QUOTES_SQL = _per_line("regexp_replace(query, '^''|''$', '', 'g')")
+REMOVE_URLS_SQL = _per_line(_map_words(f"CASE WHEN regexp_full_match(w, '{_URL_RE2}') THEN '' ELSE w END"))
+URLS_TO_DOMAIN_SQL = _per_line(_map_words(f"CASE WHEN regexp_full_match(w, '{_URL_RE2}') THEN {_DOMAIN} ELSE w END"))
+URLS_TO_DOMAIN_CAPITALIZED_SQL = _per_line(
+    _map_words(
+        f"CASE WHEN regexp_full_match(w, '{_URL_RE2}') "
+        f"THEN upper(left({_DOMAIN}, 1)) || substr({_DOMAIN}, 2) ELSE w END"
+    )
+)
+EXPAND_KNOWN_CONTRACTIONS_SQL = _lookup_sql("contractions", "original", "replacement")
+EXPAND_SLANG_SQL = _lookup_sql("slang_terms", "slang", "meaning")
+
+
+def _preprocess(col: str) -> str:
+    steps = [
+        f"lower({col})",
+        "array_to_string(list_filter(string_split(rtrim(x, ' '), ' '), lambda w: length(w) > 3), ' ')",
+        "regexp_replace(x, '^[0-9]+', '')",
+        "regexp_replace(x, '[0-9]+', '', 'g')",
+        "array_to_string(list_transform(string_split(rtrim(x, ' '), ' '),"
+        " lambda w: CASE WHEN regexp_matches(w, '[0-9]') THEN '' ELSE w END), ' ')",
+        f"translate(x, '{_PUNCT_SQL}', '{_SPACES_SQL}')",
+        r"regexp_replace(trim(x, ' '), '[ \t\n\r\f\v]{2,}', ' ', 'g')",
+    ]
+    expr = steps[0]
+    for step in steps[1:]:
+        expr = step.replace("x", f"({expr})", 1) if step.count("x") == 1 else step.replace("(x", f"(({expr})", 1)
+    return expr
+
+
+PREPROCESS_REPORT_TEXT_SQL = f"""
+SELECT DISTINCT line_id, loaded_at, {_preprocess('query')} AS query, {_preprocess('keyword')} AS keyword
+FROM query_reports WHERE query IS NOT NULL AND keyword IS NOT NULL
+"""
