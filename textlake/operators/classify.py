@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
@@ -109,9 +110,18 @@ def train(
     model: str = "logistic",
     seed: int = 42,
 ) -> Classifier:
-    """Fit the pipeline on ``train_rows`` (which must carry ``label``, non-null)."""
+    """Fit the pipeline on ``train_rows`` (which must carry ``label``, non-null).
+
+    Only tokens and labels are kept, spread round robin over one partition per core of
+    the cluster and persisted: every optimiser round is one task per partition, so a
+    training set that arrives in a few large partitions (or very many small ones) would
+    leave cores idle or pay scheduling cost in each of the rounds.
+    """
     data = train_rows.withColumn("_tokens", tokens(query)).select("_tokens", "label")
+    data = data.repartition(data.sparkSession.sparkContext.defaultParallelism)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = Pipeline(stages=_stages(features, model, seed)).fit(data)
+    data.unpersist()
     return Classifier(fitted, labels, query)
 
 

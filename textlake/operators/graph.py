@@ -28,8 +28,9 @@ def bipartite_components(
 
     ``edges`` holds distinct ``(left, right)`` pairs.
     """
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
+    edges = edges.select(left, right).distinct().persist().checkpoint(eager=True)
     labels = edges.select(left).distinct().select(left, F.col(left).alias("label"))
+    held: list[DataFrame] = []
     for round_no in range(1, max_rounds + 1):
         right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
         new_labels = (
@@ -39,12 +40,12 @@ def bipartite_components(
             .join(labels, left)
             .select(left, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_changed"))
         )
-        if round_no % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint(eager=True)
-        else:
-            new_labels = new_labels.cache()
+        cached = new_labels.persist()
+        new_labels = cached.checkpoint(eager=True) if round_no % checkpoint_every == 0 else cached
         changed = new_labels.where("_changed").count()
-        labels.unpersist()
+        for frame in held:
+            frame.unpersist()
+        held = [cached]
         labels = new_labels.drop("_changed")
         log.info("components round %s: %s labels changed", round_no, changed)
         if changed == 0:

@@ -3,9 +3,11 @@ predict each row's category, score query against keyword, write tab-separated ou
 
 ``run_search_term_job`` is the entry point a scheduler calls with an input path, a
 separator and the names of the query, keyword and category columns. The prepared table
-(cleaned texts, one row per surviving line) is checkpointed to the cluster's shared
-checkpoint folder, which cuts the long text lineage before the model fits reuse it and
-lets a lost executor be replaced without redoing the cleaning.
+(cleaned texts, one row per surviving line) is written once as parquet to a work folder
+under the cluster's shared checkpoint folder and read back. That cuts the long text
+lineage in a single pass before the label count, the model fit, the two IDF fits and the
+final scoring reuse it, and lets a lost executor be replaced without redoing the
+cleaning.
 
 Two step orders exist:
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +43,7 @@ from textlake.plans.text import (
     clean_steps,
     preprocess_steps,
 )
-from textlake.session import checkpoint_root, work_dir
+from textlake.session import checkpoint_root, materialize, spread, work_dir
 from textlake.sources import delimited as D
 from textlake.sources import tables as TB
 from textlake.sources.lexicons import load_contraction_map, load_slang_map
@@ -151,15 +154,16 @@ def run_search_term_job(
         F.col(query).alias("query"),
         F.col(keyword).alias("keyword"),
     ).observe(counter, F.count(F.lit(1)).alias("rows"))
-    prepared = prepare(
-        rows, load_contraction_map(spark, lexicon_folder), load_slang_map(spark, lexicon_folder), order
-    ).checkpoint(eager=True)
+    work = work_dir(spark, "search_term_job", input_path, output_path, order)
+    prepared = prepare(rows, load_contraction_map(spark, lexicon_folder), load_slang_map(spark, lexicon_folder), order)
+    prepared = spread(materialize(prepared, work + "/prepared")).persist(StorageLevel.MEMORY_AND_DISK)
     rows_read = int(counter.get["rows"])
     log.info("search-term job: %s rows read", rows_read)
     out, accuracy = score(prepared)
     acc = accuracy.first()
     log.info("search-term job: hold-out accuracy %s on %s rows", acc["accuracy"], acc["test_rows"])
     D.write_delimited(out, output_path, sep="\t", exact=True)
+    prepared.unpersist()
     return JobResult(output_path, rows_read, int(acc["test_rows"]), acc["accuracy"])
 
 

@@ -72,3 +72,29 @@ def join_bounded(
     if bounded_count(small, max_rows) <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` (replacing it) and return the table read back.
+
+    This cuts the lineage in one pass: the plan runs once, the rows land in shared
+    storage, and later stages (and retries after a lost executor) read the files instead
+    of recomputing the plan. ``path`` should lie under ``work_dir``.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (the cluster's default
+    parallelism when not given).
+
+    Iterative work, such as fitting a model, runs one task per partition in every
+    round; a small or freshly written table can arrive in fewer partitions than the
+    cluster has cores. Only then is it redistributed (round robin); a table that already
+    has enough partitions is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
