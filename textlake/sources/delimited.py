@@ -9,7 +9,8 @@ the folder as a whole.
 Two writing styles are offered:
 
 * ``exact=True``: text keeps its edge spaces and the empty text stays distinct from
-  null (written as ``""``), so the folder reads back to the same values.
+  null (the empty text is written as ``""``, null as ``\\N``), so the folder reads back
+  to the same values.
 * ``exact=False``: the default CSV behaviour, where values lose edge spaces and the
   empty text reads back as null.
 """
@@ -28,6 +29,7 @@ log = logging.getLogger("textlake")
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
 CORRUPT = "_corrupt_record"
+NULL_MARKER = "\\N"
 
 
 @dataclass
@@ -53,6 +55,9 @@ def _options(sep: str, exact: bool) -> dict[str, str]:
     if exact:
         opts["ignoreLeadingWhiteSpace"] = "false"
         opts["ignoreTrailingWhiteSpace"] = "false"
+        # Null is written as the conventional \N marker, so an empty text (written as
+        # "") reads back as the empty text rather than as null.
+        opts["nullValue"] = NULL_MARKER
     return opts
 
 
