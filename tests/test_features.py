@@ -127,3 +127,27 @@ def test_term_counts_law(spark):
     df = spark.createDataFrame([(["a", "b", "a"],), (["a"],), ([""],)], "t array<string>")
     got = {r.term: (r.total, r.docs, r.rank) for r in FT.term_counts(df, "t", top=2).collect()}
     assert got == {"a": (3, 2, 0), "": (1, 1, 1)}
+
+
+def test_category_similarity_summary_aggregates_the_row_scores(spark, sf001):
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from textlake.plans.text import report_lines
+
+    lines = report_lines(spark, sf001, "query", "keyword", "category").where(
+        F.col("query").isNotNull() & F.col("keyword").isNotNull() & F.col("category").isNotNull()
+    )
+    scored = FT.column_similarity(lines, "query", "keyword").collect()
+    groups = defaultdict(list)
+    for r in scored:
+        groups[r.category.strip(" ").lower()].append(r.similarity)
+    got = {r.category: r for r in P.category_similarity_summary(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for category, sims in groups.items():
+        r = got[category]
+        assert r.lines == len(sims)
+        assert r.mean_similarity == pytest.approx(sum(sims) / len(sims))
+        assert r.share_unmatched == pytest.approx(sum(1 for s in sims if s == 0.0) / len(sims))
+    assert any(0 < r.share_unmatched < 1 for r in got.values())

@@ -91,6 +91,28 @@ def query_keyword_similarity_shared_idf(spark: SparkSession, folder: str) -> Dat
     return _similarity(spark, folder, shared=True)
 
 
+def category_similarity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How well search queries match their keywords, per category.
+
+    The query-to-keyword similarity of every line (each column with its own IDF over 20
+    hashed buckets, as in ``query_keyword_similarity``), summarised per category
+    (compared without case and edge spaces): ``lines``, ``mean_similarity``, and
+    ``share_unmatched``, the share of lines whose query shares no weighted bucket with
+    its keyword (similarity 0). Categories with many unmatched lines are candidates for
+    new keywords or exclusions. One aggregation over the scored lines; scoring itself
+    needs no join.
+    """
+    lines = report_lines(spark, folder, "query", "keyword", "category").where(
+        F.col("query").isNotNull() & F.col("keyword").isNotNull() & F.col("category").isNotNull()
+    )
+    scored = FT.column_similarity(lines, "query", "keyword")
+    return scored.groupBy(F.lower(F.trim(F.col("category"))).alias("category")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("similarity").alias("mean_similarity"),
+        F.avg((F.col("similarity") == 0.0).cast("double")).alias("share_unmatched"),
+    )
+
+
 # --- classification ---------------------------------------------------------------
 
 

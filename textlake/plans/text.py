@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from textlake.functions import lexicon
 from textlake.functions import text as tx
 from textlake.operators.rows import distinct_by_key, drop_nulls
-from textlake.sources.lexicons import load_contraction_map, load_slang_map
+from textlake.session import join_bounded
+from textlake.sources.lexicons import contraction_table, load_contraction_map, load_slang_map, slang_table
 from textlake.sources.tables import REPORT_KEY, query_reports
 
 Step = Callable[[Column], Column]
@@ -219,6 +220,28 @@ def clean_report_queries(spark: SparkSession, folder: str) -> DataFrame:
     return apply_steps(report_lines(spark, folder, "query"), "query", steps)
 
 
+def lexicon_word_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each contraction and slang entry occurs as a word of a report query.
+
+    Shows which entries the cleaners actually act on. Per entry (``lexicon`` is
+    ``contraction`` or ``slang``): ``lines``, the distinct report lines whose query holds
+    it as a word, and ``occurrences``, its word count over those lines. Words are cut as
+    the word operators cut them and compared exactly. The lists are small by
+    construction (checked before broadcasting); the count is an aggregation with
+    map-side combining, so a very common word costs one partial row per task.
+    """
+    entries = contraction_table(spark, folder).select(
+        F.lit("contraction").alias("lexicon"), F.col("original").alias("entry")
+    ).unionByName(slang_table(spark, folder).select(F.lit("slang").alias("lexicon"), F.col("slang").alias("entry")))
+    lines = report_lines(spark, folder, "query").where(F.col("query").isNotNull())
+    words = lines.select(*REPORT_KEY, F.explode(tx.words("query")).alias("entry")).where(F.col("entry") != "")
+    per_line = words.groupBy(*REPORT_KEY, "entry").agg(F.count(F.lit(1)).alias("n"))
+    hits = join_bounded(per_line, entries, "entry")
+    return hits.groupBy("lexicon", "entry").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("n").cast("long").alias("occurrences")
+    )
+
+
 # --- reference SQL ------------------------------------------------------------------
 # DuckDB statements over the tables registered as views under their own names. Tests run
 # each one and compare it with the query of the same name above. Words are split at
@@ -315,3 +338,16 @@ PREPROCESS_REPORT_TEXT_SQL = f"""
 SELECT DISTINCT line_id, loaded_at, {_preprocess('query')} AS query, {_preprocess('keyword')} AS keyword
 FROM query_reports WHERE query IS NOT NULL AND keyword IS NOT NULL
 """
+
+LEXICON_WORD_USAGE_SQL = f"""
+WITH entries AS (
+    SELECT DISTINCT 'contraction' AS lexicon, original AS entry FROM contractions WHERE original <> ''
+    UNION ALL
+    SELECT DISTINCT 'slang', slang FROM slang_terms WHERE slang <> ''
+),
+lines AS (SELECT DISTINCT line_id, loaded_at, query FROM query_reports WHERE query IS NOT NULL),
+words AS (SELECT line_id, loaded_at, unnest({_WORDS}) AS entry FROM lines),
+per_line AS (SELECT line_id, loaded_at, entry, count(*) AS n FROM words WHERE entry <> '' GROUP BY ALL)
+SELECT e.lexicon, e.entry, count(*) AS lines, CAST(sum(n) AS BIGINT) AS occurrences
+FROM per_line p JOIN entries e USING (entry) GROUP BY e.lexicon, e.entry
+"""

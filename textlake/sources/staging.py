@@ -25,9 +25,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from textlake.operators.rows import latest_per_key
+from textlake.session import read_parquet_if_exists
 
 log = logging.getLogger("textlake")
 
@@ -64,9 +64,8 @@ class IncrementalReportLoad:
         return f"{self.state_dir}/files"
 
     def committed_version(self) -> int | None:
-        try:
-            files = self.spark.read.parquet(self.files_path)
-        except AnalysisException:
+        files = read_parquet_if_exists(self.spark, self.files_path)
+        if files is None:
             return None
         row = files.agg(F.max("version")).first()
         return None if row is None or row[0] is None else int(row[0])

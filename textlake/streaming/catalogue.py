@@ -7,20 +7,20 @@ back. Each micro-batch reduces its changes to the latest per keyword and applies
 only when it is later than the keyword's last applied change; repeats and older
 changes do nothing.
 
-Versions are numbered by batch: batch ``b`` reads version ``<= b`` and writes version
-``b + 1``. A batch replayed after a failure reads the same base and rewrites the same
-version, so nothing is applied twice.
+Versions are numbered by batch: batch ``b`` reads versions ``<= b`` and writes version
+``b + 1`` of the buckets it touches. A batch replayed after a failure reads the same base
+and rewrites the same version, so nothing is applied twice.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from textlake.operators.catalogue import CATALOGUE_COLUMNS, IMAGE_COLUMNS, last_change_per_keyword
+from textlake.session import read_parquet_if_exists
 from textlake.sources.tables import KEYWORD_CHANGE_SCHEMA
 
 log = logging.getLogger("textlake")
@@ -66,40 +66,64 @@ def apply_if_later(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class CatalogueStream:
-    """Applies the change stream to a catalogue table under ``state_dir``."""
+    """Applies the change stream to a catalogue table under ``state_dir``.
 
-    def __init__(self, spark: SparkSession, state_dir: str, catalogue: DataFrame):
+    The state is cut into ``buckets`` by a hash of ``keyword_id`` and stored as
+    ``state/bucket=K/version=V``. A batch rewrites only the buckets its changes touch, so
+    the work per batch follows the batch, not the catalogue. The state as of batch ``b``
+    is, per bucket, its latest version ``<= b`` (or the initial catalogue rows of a
+    bucket no batch has touched yet).
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, catalogue: DataFrame, buckets: int = 64):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.catalogue = catalogue
+        self.buckets = buckets
 
     @property
     def state_path(self) -> str:
         return f"{self.state_dir}/state"
 
-    def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.state_path)
-        except AnalysisException:
-            return None
-
-    def _base(self, batch_id: int) -> DataFrame:
-        versions = self._versions()
-        if versions is not None:
-            row = versions.where(F.col("version") <= batch_id).agg(F.max("version")).first()
-            if row[0] is not None:
-                return versions.where(F.col("version") == row[0]).drop("version")
-        initial = self.catalogue.select(*CATALOGUE_COLUMNS).select(
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("keyword_id"), F.lit(self.buckets)).cast("int")
+
+    def _initial(self) -> DataFrame:
+        return self.catalogue.select(*CATALOGUE_COLUMNS).select(
             "*",
             F.lit(None).cast("timestamp").alias("applied_at"),
             F.lit(None).cast("long").alias("applied_id"),
             F.lit(False).alias("deleted"),
+            self._bucket().alias("bucket"),
         )
-        return initial
+
+    def _state(self, upto: int | None = None) -> DataFrame:
+        """Every bucket's latest state, considering versions ``<= upto`` only."""
+        initial = self._initial()
+        versions = read_parquet_if_exists(self.spark, self.state_path)
+        if versions is None:
+            return initial
+        if upto is not None:
+            versions = versions.where(F.col("version") <= upto)
+        # One row per bucket, so the table is small by construction.
+        latest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+        current = versions.join(F.broadcast(latest), ["bucket", "version"], "left_semi").drop("version")
+        untouched = initial.join(F.broadcast(latest.select("bucket")), "bucket", "left_anti")
+        return current.unionByName(untouched)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new_state = apply_if_later(self._base(batch_id), batch)
-        new_state.write.mode("overwrite").parquet(f"{self.state_path}/version={batch_id + 1}")
+        changes = batch.withColumn("bucket", self._bucket())
+        touched = changes.select("bucket").distinct()
+        base = self._state(upto=batch_id).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+        new_state = apply_if_later(base, changes.drop("bucket"))
+        new_state = new_state.withColumn("bucket", self._bucket()).withColumn("version", F.lit(batch_id + 1))
+        (
+            new_state.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "version")
+            .parquet(self.state_path)
+        )
         log.info("keyword change stream: batch %s applied", batch_id)
 
     def run(self, source: DataFrame) -> None:
@@ -112,10 +136,5 @@ class CatalogueStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        """The live catalogue: the latest version without tombstones."""
-        versions = self._versions()
-        if versions is None:
-            return self.catalogue.select(*CATALOGUE_COLUMNS)
-        latest = versions.agg(F.max("version")).first()[0]
-        state = versions.where(F.col("version") == latest)
-        return state.where(~F.col("deleted")).select(*CATALOGUE_COLUMNS)
+        """The live catalogue: every bucket's latest state without tombstones."""
+        return self._state().where(~F.col("deleted")).select(*CATALOGUE_COLUMNS)

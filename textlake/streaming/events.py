@@ -28,11 +28,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from textlake.functions import text as tx
 from textlake.operators import sketches
 from textlake.plans.text import apply_steps
+from textlake.session import read_parquet_if_exists
 from textlake.sources.tables import SEARCH_EVENT_SCHEMA
 
 log = logging.getLogger("textlake")
@@ -69,13 +69,6 @@ def read_event_stream(
     return reader.parquet(folder)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class EventStore:
     """The table of accepted events (one row per event id) and its derived tables."""
 
@@ -89,7 +82,7 @@ class EventStore:
 
     def events(self, before_batch: int | None = None) -> DataFrame | None:
         """Stored events, optionally only those stored by batches before ``before_batch``."""
-        stored = _read_or_none(self.spark, self.path("events"))
+        stored = read_parquet_if_exists(self.spark, self.path("events"))
         if stored is not None and before_batch is not None:
             stored = stored.where(F.col("batch_id") < before_batch)
         return stored
@@ -116,11 +109,34 @@ class EventStore:
             too_late = F.unix_micros("event_time") < F.unix_micros(cutoff) - self.lateness_seconds * 1_000_000
             first = first.withColumn("too_late", too_late)
         first = first.select(*EVENT_COLUMNS, "query_text", "event_day", "user_bucket", "too_late").cache()
-        first.write.mode("overwrite").partitionBy("event_day").parquet(f"{self.path('events')}/batch_id={batch_id}")
+        pieces = file_pieces(first.count())
+        path = f"{self.path('events')}/batch_id={batch_id}"
+        by_partition(first, "event_day", pieces, "event_id").write.mode("overwrite").partitionBy("event_day").parquet(path)
         return first
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
+# Rows per written file that a batch aims at; a partition value with more rows in one
+# batch is split over several files (and tasks).
+ROWS_PER_FILE = 1_000_000
+
+
+def file_pieces(rows: int) -> int:
+    """How many pieces to cut each partition value into for a batch of ``rows`` rows."""
+    return max(1, -(-rows // ROWS_PER_FILE))
+
+
+def by_partition(df: DataFrame, partition: str, pieces: int, spread_by: str) -> DataFrame:
+    """Rows grouped by ``partition`` value before a partitioned write, so each value is
+    written as a few files rather than one file per task. A value is cut into
+    ``pieces`` by a hash of ``spread_by``, so a busy day never lands in a single task."""
+    if pieces <= 1:
+        return df.repartition(partition)
+    return df.repartition(partition, F.pmod(F.xxhash64(spread_by), F.lit(pieces)))
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition: str, pieces: int = 1, spread_by: str | None = None) -> None:
+    if spread_by is not None:
+        df = by_partition(df, partition, pieces, spread_by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -204,6 +220,15 @@ DERIVED: dict[str, Derived] = {
 }
 
 
+# The column whose hash cuts a busy partition value of each derived table into pieces.
+DERIVED_SPREAD = {
+    "hourly_keyword_counts": "keyword_id",
+    "user_sessions": "user_id",
+    "distinct_users_per_keyword_day": "keyword_id",
+    "hot_terms_by_hour": "term",
+}
+
+
 class EventStream:
     """Runs the event stream into an ``EventStore`` and keeps derived tables current."""
 
@@ -223,6 +248,7 @@ class EventStream:
         for name, partition, compute in self.derived:
             keys = touched.select(partition).distinct()
             part = stored.join(F.broadcast(keys), partition, "left_semi")
+            pieces = file_pieces(part.count())
             if partition == "event_day" and name in ("hourly_keyword_counts", "hot_terms_by_hour"):
                 result = compute(part).withColumn("event_day", event_day("hour"))
             elif partition == "event_day":
@@ -231,7 +257,7 @@ class EventStream:
                 result = compute(part).withColumn(
                     "user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
                 )
-            _overwrite_partitions(result, self.store.path(name), partition)
+            _overwrite_partitions(result, self.store.path(name), partition, pieces, DERIVED_SPREAD[name])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = self.store.ingest(batch, batch_id)
