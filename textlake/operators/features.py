@@ -12,6 +12,7 @@ built side by side and multiplied, so scoring needs no join and no shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer
@@ -117,16 +118,25 @@ def column_similarity(
 def fit_pair_idf(
     df: DataFrame, left: str, right: str, num_features: int = SIMILARITY_FEATURES, shared_idf: bool = False
 ) -> tuple[list[float], list[float]]:
-    """Fit the IDF weights of two text columns (separately, or shared over both)."""
-    lt = df.select(tokens(left).alias("_tok"))
-    rt = df.select(tokens(right).alias("_tok"))
+    """Fit the IDF weights of two text columns (separately, or shared over both).
+
+    Both columns' document frequencies come from one aggregation pass: per bucket, the
+    rows whose text has a token in it. Only ``2 * num_features + 1`` numbers reach the
+    driver. ``idf = ln((N + 1) / (df + 1))`` as ``pyspark.ml.feature.IDF`` defines it;
+    with ``shared_idf`` the two columns count as ``2N`` documents.
+    """
+    both = df.select(tokens(left).alias("_lt"), tokens(right).alias("_rt"))
+    counted = counts_array(counts_array(both, "_lt", "_lc", num_features), "_rt", "_rc", num_features)
+    present = [F.sum((F.col("_lc")[i] > 0).cast("long")) for i in range(num_features)]
+    present += [F.sum((F.col("_rc")[i] > 0).cast("long")) for i in range(num_features)]
+    row = counted.agg(F.count(F.lit(1)), *present).first()
+    n = int(row[0])
+    docs = [int(x or 0) for x in row[1:]]
+    dl, dr = docs[:num_features], docs[num_features:]
     if shared_idf:
-        both = hashed_counts(lt.unionByName(rt), "_tok", "_tf", num_features)
-        weights = idf_array(fit_idf(both, "_tf"))
+        weights = [math.log((2 * n + 1.0) / (a + b + 1.0)) for a, b in zip(dl, dr)]
         return weights, weights
-    wl = idf_array(fit_idf(hashed_counts(lt, "_tok", "_tf", num_features), "_tf"))
-    wr = idf_array(fit_idf(hashed_counts(rt, "_tok", "_tf", num_features), "_tf"))
-    return wl, wr
+    return [math.log((n + 1.0) / (d + 1.0)) for d in dl], [math.log((n + 1.0) / (d + 1.0)) for d in dr]
 
 
 def score_pair(
