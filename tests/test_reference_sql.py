@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck
 
-from textlake.plans import models, reports, text
+from textlake.plans import job, models, reports, streams, text
 
 CASES = [
     (mod, const[: -len("_SQL")].lower(), const)
-    for mod in (reports, text, models)
+    for mod in (reports, text, models, job, streams)
     for const in sorted(n for n in dir(mod) if n.endswith("_SQL") and not n.startswith("_"))
 ]
 

@@ -227,3 +227,15 @@ def incremental_report_load(spark: SparkSession, folder: str) -> DataFrame:
     loader = IncrementalReportLoad(spark, work_dir(spark, "incremental_report_load", folder))
     loader.run_all(TB.query_reports(spark, folder))
     return loader.current().select("line_id", "loaded_at", "keyword_id", "query", "clicks", "cost")
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names; tests
+# compare each with the job of the same name.
+
+LOAD_REPORT_TABLE_SQL = "SELECT * FROM query_reports"
+
+INCREMENTAL_REPORT_LOAD_SQL = """
+SELECT line_id, loaded_at, keyword_id, query, clicks, cost FROM query_reports
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1
+"""

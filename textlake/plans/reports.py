@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textlake.functions import text as tx
 from textlake.operators import catalogue as cat
 from textlake.operators import rows as R
-from textlake.plans.text import apply_steps, preprocess_steps, report_lines
+from textlake.plans.text import _preprocess, apply_steps, preprocess_steps, report_lines
 from textlake.sources import tables as T
 from textlake.sources.lexicons import contraction_table, slang_table
 
@@ -712,3 +712,12 @@ SELECT event_id, event_time, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay_seconds
 FROM first WHERE epoch_us(received_at) - epoch_us(event_time) > CAST(3600 AS BIGINT) * 1000000
 """
+
+QUERY_VARIANT_GROUPS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT line_id, loaded_at, query, keyword FROM query_reports
+    WHERE query IS NOT NULL AND keyword IS NOT NULL
+)
+SELECT {_preprocess('query')} AS normalised, count(DISTINCT query) AS variants, count(*) AS rows
+FROM lines GROUP BY 1
+"""

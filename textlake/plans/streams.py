@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from textlake.operators import features as FT
 from textlake.plans.models import _train_on_all_labelled
+from textlake.plans.reports import MERGE_KEYWORD_CHANGES_SQL
+from textlake.plans.text import _URL_RE2
 from textlake.plans.text import report_lines
 from textlake.session import work_dir
 from textlake.sources import tables as T
@@ -77,3 +79,53 @@ def score_search_events_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = EventStream(spark, state, sinks=[scorer])
     stream.run(read_event_stream(spark, folder, "search_events.parquet"))
     return spark.read.parquet(state + "/scored").select("event_id", "predicted_category", "similarity")
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the tables registered as views under their own names; tests
+# compare each with the stream job of the same name after it has consumed every file.
+
+_FIRST_ARRIVALS = rf"""
+WITH first AS (
+    SELECT * FROM search_events
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1
+),
+no_tags AS (
+    SELECT *, regexp_replace(query_text, '<[^>\n\r\x{{85}}\x{{2028}}\x{{2029}}]*>', '', 'g') AS t1 FROM first
+),
+no_urls AS (
+    SELECT *, array_to_string(list_transform(string_split(rtrim(t1, ' '), ' '),
+        lambda w: CASE WHEN regexp_full_match(w, '{_URL_RE2}') THEN '' ELSE w END), ' ') AS t2
+    FROM no_tags
+),
+events AS (
+    SELECT event_id, user_id, event_time, received_at, keyword_id,
+           regexp_replace(trim(lower(t2), ' '), '[ \t\n\r\f\v]{{2,}}', ' ', 'g') AS query
+    FROM no_urls
+)
+"""
+
+STREAM_INGEST_SEARCH_EVENTS_SQL = _FIRST_ARRIVALS + "SELECT * FROM events"
+
+STREAM_HOURLY_KEYWORD_COUNTS_SQL = _FIRST_ARRIVALS + """
+SELECT date_trunc('hour', event_time) AS hour, keyword_id, count(*) AS searches, count(DISTINCT user_id) AS users
+FROM events WHERE keyword_id IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_USER_SESSIONS_SQL = _FIRST_ARRIVALS + """,
+gaps AS (
+    SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                     OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id)
+),
+numbered AS (
+    SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, event_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM gaps
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS searches, count(DISTINCT keyword_id) AS keywords
+FROM numbered GROUP BY user_id, session_no
+"""
+
+STREAM_KEYWORD_CHANGES_UPSERT_SQL = MERGE_KEYWORD_CHANGES_SQL
