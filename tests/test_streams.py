@@ -64,7 +64,8 @@ def test_hourly_keyword_counts_equal_batch_counts(spark, sf001, events):
     assert got == {k: (searches[k], len(users[k])) for k in searches}
 
 
-def test_sessions_equal_a_sequential_scan(spark, sf001, events):
+def sequential_sessions(events):
+    """Sessions by walking each user's events in time order."""
     per_user = defaultdict(list)
     for e in events.values():
         per_user[e.user_id].append(e)
@@ -84,6 +85,11 @@ def test_sessions_equal_a_sequential_scan(spark, sf001, events):
                 start = e.event_time
             members.append(e)
             prev = e.event_time
+    return expected
+
+
+def test_sessions_equal_a_sequential_scan(spark, sf001, events):
+    expected = sequential_sessions(events)
     got = {
         (r.user_id, r.session_start): (r.session_end, r.searches, r.keywords)
         for r in streams.stream_user_sessions(spark, sf001).collect()
@@ -161,9 +167,10 @@ def test_event_stream_restart_gives_the_one_delivery_result(spark, odd):
     src, deliver = _deliver_in_two_steps(spark, events, "events")
     state = f"{checkpoint_root(spark)}/test-state/events-two-steps"
     deliver("step1")
-    EventStream(spark, state, derived=["hourly_keyword_counts"]).run(read_event_stream(spark, src))
+    derived = ["hourly_keyword_counts", "user_sessions"]
+    EventStream(spark, state, derived=derived).run(read_event_stream(spark, src))
     deliver("step2")
-    stream = EventStream(spark, state, derived=["hourly_keyword_counts"])
+    stream = EventStream(spark, state, derived=derived)
     stream.run(read_event_stream(spark, src))
     stream.run(read_event_stream(spark, src))
     got = stream.table("events").collect()
@@ -177,6 +184,11 @@ def test_event_stream_restart_gives_the_one_delivery_result(spark, odd):
             counts[(hour_of(e.event_time), e.keyword_id)] += 1
     hourly = {(r.hour, r.keyword_id): r.searches for r in stream.table("hourly_keyword_counts").collect()}
     assert hourly == dict(counts)
+    sessions = {
+        (r.user_id, r.session_start): (r.session_end, r.searches, r.keywords)
+        for r in stream.table("user_sessions").collect()
+    }
+    assert sessions == sequential_sessions(expected)
 
 
 def test_catalogue_stream_restart_gives_the_batch_merge(spark, odd):

@@ -23,6 +23,7 @@ committed, losing and repeating nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from textlake.functions import text as tx
 from textlake.operators import sketches
 from textlake.plans.text import apply_steps
-from textlake.session import read_parquet_if_exists
+from textlake.session import join_bounded, read_parquet_if_exists
 from textlake.sources.tables import SEARCH_EVENT_SCHEMA
 
 log = logging.getLogger("textlake")
@@ -214,16 +215,100 @@ Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
 
 DERIVED: dict[str, Derived] = {
     "hourly_keyword_counts": ("hourly_keyword_counts", "event_day", hourly_keyword_counts),
-    "user_sessions": ("user_sessions", "user_bucket", user_sessions),
     "distinct_users_per_keyword_day": ("distinct_users_per_keyword_day", "event_day", distinct_users_per_keyword_day),
     "hot_terms_by_hour": ("hot_terms_by_hour", "event_day", hot_terms_by_hour),
 }
 
 
+# Margin on day bounds taken from driver-side timestamps, which Python renders in the
+# local time zone rather than UTC.
+ONE_DAY = dt.timedelta(days=1)
+
+
+class SessionTable:
+    """User sessions kept current batch by batch, with work that follows the batch.
+
+    A new event can only change the sessions of its own user that lie within the gap of
+    it. Per user of the batch, the *envelope* runs from its earliest new event minus the
+    gap to its latest plus the gap; the stored sessions that overlap it are *affected*.
+    The affected sessions and the new events span a window that no other session reaches
+    into, so the sessions inside it are recomputed from the stored events of the window
+    (read with pruning by event day) and replace the affected ones.
+
+    The table is partitioned by the day a session ends. Affected sessions end no earlier
+    than the envelope starts, and a new event is never more than the allowed lateness
+    behind the stream, so only the last few day partitions are read and rewritten. The
+    new contents of those partitions are first written to a folder of the batch, then
+    copied over the table with dynamic partition overwrite; a batch replayed after a
+    failure recomputes the same contents from the event store.
+
+    A user who never pauses for the gap has one session that keeps growing; its window
+    then covers the whole session, whose events are read again in each batch that
+    extends it.
+    """
+
+    def __init__(self, store: EventStore, gap_seconds: int = SESSION_GAP_SECONDS):
+        self.store = store
+        self.gap_seconds = gap_seconds
+
+    @property
+    def path(self) -> str:
+        return self.store.path("user_sessions")
+
+    def sessions(self) -> DataFrame | None:
+        return read_parquet_if_exists(self.store.spark, self.path)
+
+    def refresh(self, new: DataFrame, batch_id: int) -> None:
+        gap = F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
+        fresh = new.where(~F.col("too_late"))
+        envelope = fresh.groupBy("user_id").agg(
+            (F.min("event_time") - gap).alias("_lo"), (F.max("event_time") + gap).alias("_hi")
+        )
+        envelope = envelope.persist()
+        first_lo = envelope.agg(F.min("_lo")).first()[0]
+        if first_lo is None:
+            envelope.unpersist()
+            return
+        stored = self.sessions()
+        keys = ["user_id", "session_start"]
+        if stored is None:
+            affected = None
+            window = envelope.select("user_id", (F.col("_lo") + gap).alias("_from"), (F.col("_hi") - gap).alias("_to"))
+        else:
+            recent = stored.where(F.col("end_day") >= F.lit(first_lo.date() - ONE_DAY))
+            affected = join_bounded(recent, envelope, "user_id").where(
+                (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))
+            ).select(*keys, "session_end", "end_day").persist()
+            spans = envelope.select("user_id", (F.col("_lo") + gap).alias("_from"), (F.col("_hi") - gap).alias("_to"))
+            spans = spans.unionByName(
+                affected.select("user_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to"))
+            )
+            window = spans.groupBy("user_id").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+        window = window.persist()
+        bounds = window.agg(F.min("_from"), F.max("_to")).first()
+        events = self.store.events().where(
+            F.col("event_day").between(F.lit(bounds[0].date() - ONE_DAY), F.lit(bounds[1].date() + ONE_DAY))
+        )
+        events = join_bounded(events, window, "user_id").where(
+            F.col("event_time").between(F.col("_from"), F.col("_to"))
+        )
+        recomputed = user_sessions(events, self.gap_seconds).withColumn("end_day", event_day("session_end"))
+        if stored is None:
+            contents = recomputed
+        else:
+            days = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
+            kept = stored.join(F.broadcast(days), "end_day", "left_semi").join(affected.select(*keys), keys, "left_anti")
+            contents = kept.unionByName(recomputed.select(*kept.columns))
+        staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
+        contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
+        _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
+        for frame in (envelope, window) + (() if affected is None else (affected,)):
+            frame.unpersist()
+
+
 # The column whose hash cuts a busy partition value of each derived table into pieces.
 DERIVED_SPREAD = {
     "hourly_keyword_counts": "keyword_id",
-    "user_sessions": "user_id",
     "distinct_users_per_keyword_day": "keyword_id",
     "hot_terms_by_hour": "term",
 }
@@ -240,7 +325,8 @@ class EventStream:
         sinks: Sequence[Callable[[DataFrame, int], None]] = (),
     ):
         self.store = EventStore(spark, state_dir)
-        self.derived = [DERIVED[name] for name in derived]
+        self.sessions = SessionTable(self.store) if "user_sessions" in derived else None
+        self.derived = [DERIVED[name] for name in derived if name != "user_sessions"]
         self.sinks = list(sinks)
 
     def _refresh(self, touched: DataFrame) -> None:
@@ -269,6 +355,8 @@ class EventStream:
             sink(new, batch_id)
         if self.derived and touched.count() > 0:
             self._refresh(touched)
+        if self.sessions is not None:
+            self.sessions.refresh(new, batch_id)
         log.info("event stream batch %s: %s new events", batch_id, n)
         new.unpersist()
         touched.unpersist()
@@ -289,4 +377,6 @@ class EventStream:
         if name == "too_late":
             return self.store.spark.read.parquet(self.store.path("too_late")).select(*EVENT_COLUMNS)
         df = self.store.spark.read.parquet(self.store.path(name))
-        return df.drop("event_day", "user_bucket") if name != "distinct_users_per_keyword_day" else df.drop("event_day")
+        if name == "distinct_users_per_keyword_day":
+            return df.drop("event_day")
+        return df.drop("event_day", "user_bucket", "end_day")
