@@ -121,18 +121,24 @@ def fit_pair_idf(
     """Fit the IDF weights of two text columns (separately, or shared over both).
 
     Both columns' document frequencies come from one aggregation pass: per bucket, the
-    rows whose text has a token in it. Only ``2 * num_features + 1`` numbers reach the
+    rows whose text has a token in it. Each row adds ``2 * num_features + 1`` flags,
+    summed per position with map-side combining, so only that many numbers reach the
     driver. ``idf = ln((N + 1) / (df + 1))`` as ``pyspark.ml.feature.IDF`` defines it;
     with ``shared_idf`` the two columns count as ``2N`` documents.
     """
     both = df.select(tokens(left).alias("_lt"), tokens(right).alias("_rt"))
     counted = counts_array(counts_array(both, "_lt", "_lc", num_features), "_rt", "_rc", num_features)
-    present = [F.sum((F.col("_lc")[i] > 0).cast("long")) for i in range(num_features)]
-    present += [F.sum((F.col("_rc")[i] > 0).cast("long")) for i in range(num_features)]
-    row = counted.agg(F.count(F.lit(1)), *present).first()
-    n = int(row[0])
-    docs = [int(x or 0) for x in row[1:]]
-    dl, dr = docs[:num_features], docs[num_features:]
+    # Position 0 counts rows; 1..n flag the left column's buckets, n+1..2n the right's.
+    flags = F.concat(
+        F.array(F.lit(1)),
+        F.transform("_lc", lambda x: (x > 0).cast("int")),
+        F.transform("_rc", lambda x: (x > 0).cast("int")),
+    )
+    exploded = counted.select(F.posexplode(flags).alias("_pos", "_flag"))
+    sums = {r[0]: int(r[1]) for r in exploded.groupBy("_pos").agg(F.sum("_flag")).collect()}
+    n = sums.get(0, 0)
+    dl = [sums.get(i, 0) for i in range(1, num_features + 1)]
+    dr = [sums.get(i, 0) for i in range(num_features + 1, 2 * num_features + 1)]
     if shared_idf:
         weights = [math.log((2 * n + 1.0) / (a + b + 1.0)) for a, b in zip(dl, dr)]
         return weights, weights
