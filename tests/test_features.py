@@ -151,3 +151,38 @@ def test_category_similarity_summary_aggregates_the_row_scores(spark, sf001):
         assert r.mean_similarity == pytest.approx(sum(sims) / len(sims))
         assert r.share_unmatched == pytest.approx(sum(1 for s in sims if s == 0.0) / len(sims))
     assert any(0 < r.share_unmatched < 1 for r in got.values())
+
+
+def test_tfidf_pipeline_equals_unit_vectors(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from textlake.plans.text import report_lines
+
+    lines = report_lines(spark, sf001, "query").where(F.col("query").isNotNull())
+    model = FT.fit_tfidf(lines, "query", out="v")
+    got = {
+        (r.line_id, r.loaded_at): r.v
+        for r in model.transform(lines).select("line_id", "loaded_at", vector_to_array("v").alias("v")).collect()
+    }
+    expected = {(r.line_id, r.loaded_at): r.vector for r in P.tfidf_unit_vectors(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert np.allclose(got[k], v, atol=1e-12)
+
+
+def test_split_tables_join_back_to_the_row_scores(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from textlake.plans.text import report_lines
+
+    lines = report_lines(spark, sf001, "query", "keyword").where(F.col("query").isNotNull() & F.col("keyword").isNotNull())
+    key = ["line_id", "loaded_at"]
+    wq, wk = FT.fit_pair_idf(lines, "query", "keyword")
+    left = FT.counts_array(lines.select(*key, FT.tokens("query").alias("_t")), "_t", "qc").select(*key, FT.unit_tfidf(F.col("qc"), wq).alias("qv"))
+    right = FT.counts_array(lines.select(*key, FT.tokens("keyword").alias("_t")), "_t", "kc").select(*key, FT.unit_tfidf(F.col("kc"), wk).alias("kv"))
+    scores = FT.align_features(left, right, key).select(*key, FT.dot(F.col("qv"), F.col("kv")).alias("s"))
+    joined = FT.attach_scores(scores, FT.column_similarity(lines, "query", "keyword"), key).collect()
+    assert len(joined) == lines.count()
+    for r in joined:
+        assert r.s == pytest.approx(r.similarity, abs=1e-12)

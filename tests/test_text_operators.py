@@ -133,3 +133,15 @@ def test_whole_table_matches_python_model(spark, request, which, name):
     assert not bad, bad[:3]
     changed = sum(1 for q in src.values() if fn(q, cmap, smap) != q)
     assert changed > 0, "the input should trigger the operator"
+
+
+def test_row_filter_equals_the_report_filters(spark, sf001):
+    from textlake.operators import rows as R
+    from textlake.plans import reports
+    from textlake.sources import tables as T
+
+    df = T.query_reports(spark, sf001).select("query", "line_id", "loaded_at")
+    assert sorted(R.filter_rows(df, "query").collect()) == sorted(reports.filter_report_queries(spark, sf001).collect())
+    assert sorted(R.filter_rows(df, "query", strict=True).collect()) == sorted(
+        reports.filter_queries_strict(spark, sf001).collect()
+    )

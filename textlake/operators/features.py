@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,3 +169,43 @@ def score_pair(
 def l2_normalize(df: DataFrame, vector_col: str, out: str) -> DataFrame:
     """Scale an ML vector column to unit length (a zero vector stays zero)."""
     return Normalizer(inputCol=vector_col, outputCol=out, p=2.0).transform(df)
+
+
+def fit_tfidf(df: DataFrame, column: str, out: str = "tfidf", num_features: int = SIMILARITY_FEATURES) -> PipelineModel:
+    """Fit tokens -> hashed counts -> IDF -> unit length on one text column.
+
+    The fitted model adds ``out`` (a unit-length sparse vector) to any frame that has
+    ``column``. Fitting is one pass that returns ``num_features`` document frequencies.
+    """
+    tokenizer = SQLTransformer(statement=f"SELECT *, {_tokens_sql(column)} AS _tok FROM __THIS__")
+    stages = [
+        tokenizer,
+        HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=num_features),
+        IDF(inputCol="_tf", outputCol="_w"),
+        Normalizer(inputCol="_w", outputCol=out, p=2.0),
+        SQLTransformer(statement="SELECT * EXCEPT (_tok, _tf, _w) FROM __THIS__"),
+    ]
+    return Pipeline(stages=stages).fit(df)
+
+
+def _tokens_sql(column: str) -> str:
+    """``tokens`` written as SQL, for pipeline stages that take a statement."""
+    c = f"lower(`{column}`)"
+    return (
+        f"CASE WHEN {c} RLIKE '^\\\\s+\\\\z' THEN CAST(array() AS array<string>) "
+        f"ELSE split(regexp_replace({c}, '\\\\s+\\\\z', ''), '\\\\s') END"
+    )
+
+
+def align_features(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Pair the rows of two feature tables that share ``key`` (inner equi-join).
+
+    Needed only when two columns' vectors were computed in separate tables;
+    ``column_similarity`` builds both on the same row and needs no join.
+    """
+    return left.join(right, key, "inner")
+
+
+def attach_scores(scores: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Put scores computed in a separate table back on their rows (inner equi-join)."""
+    return scores.join(rows, key, "inner")

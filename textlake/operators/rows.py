@@ -80,6 +80,13 @@ def dedup_drop_all(df: DataFrame, column: str, order: Sequence[str] = REPORT_KEY
     )
 
 
+def filter_rows(df: DataFrame, column: str, strict: bool = False, order: Sequence[str] = REPORT_KEY) -> DataFrame:
+    """The row filter of the job: one row per distinct text (or, with ``strict``, only
+    texts that occur once), then rows with blank text dropped."""
+    kept = dedup_drop_all(df, column, order) if strict else dedup_keep_one(df, column, order)
+    return drop_blank(kept, column)
+
+
 def latest_per_key(df: DataFrame, key: str, order: str, versions_as: str | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value, all columns kept.
 

@@ -5,7 +5,7 @@ predict each row's category, score query against keyword, write tab-separated ou
 separator and the names of the query, keyword and category columns. The prepared table
 (cleaned texts, one row per surviving line) is written once as parquet to a work folder
 under the cluster's shared checkpoint folder and read back. That cuts the long text
-lineage in a single pass before the label count, the model fit, the two IDF fits and the
+lineage in a single pass before the label count, the model fit, the IDF fit and the
 final scoring reuse it, and lets a lost executor be replaced without redoing the
 cleaning.
 

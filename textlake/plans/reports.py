@@ -73,8 +73,7 @@ def dedup_queries_drop_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_report_queries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per query text, then blank queries dropped."""
-    kept = R.dedup_keep_one(T.query_reports(spark, folder).select("query", *T.REPORT_KEY), "query")
-    return R.drop_blank(kept, "query")
+    return R.filter_rows(T.query_reports(spark, folder).select("query", *T.REPORT_KEY), "query")
 
 
 def filter_queries_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -299,9 +299,14 @@ class SessionTable:
             days = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
             kept = stored.join(F.broadcast(days), "end_day", "left_semi").join(affected.select(*keys), keys, "left_anti")
             contents = kept.unionByName(recomputed.select(*kept.columns))
-        staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
-        contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
-        _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
+        if stored is None:
+            _overwrite_partitions(contents.repartition("end_day"), self.path, "end_day")
+        else:
+            # The new contents read partitions of the table itself, so they are written
+            # to the batch's own folder before they replace those partitions.
+            staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
+            contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
+            _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
         for frame in (envelope, window) + (() if affected is None else (affected,)):
             frame.unpersist()
 
