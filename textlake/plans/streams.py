@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textlake.operators import features as FT
 from textlake.plans.models import _train_on_all_labelled
-from textlake.plans.reports import MERGE_KEYWORD_CHANGES_SQL
+from textlake.plans import reports
 from textlake.plans.text import _URL_RE2
 from textlake.plans.text import report_lines
 from textlake.session import work_dir
@@ -128,4 +128,4 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
 FROM numbered GROUP BY user_id, session_no
 """
 
-STREAM_KEYWORD_CHANGES_UPSERT_SQL = MERGE_KEYWORD_CHANGES_SQL
+STREAM_KEYWORD_CHANGES_UPSERT_SQL = reports.MERGE_KEYWORD_CHANGES_SQL
