@@ -242,6 +242,9 @@ class SessionTable:
     copied over the table with dynamic partition overwrite; a batch replayed after a
     failure recomputes the same contents from the event store.
 
+    While no session is stored yet (the first batch, or a table added to a running
+    stream), the sessions are computed once from all stored events.
+
     A user who never pauses for the gap has one session that keeps growing; its window
     then covers the whole session, whose events are read again in each batch that
     extends it.
@@ -259,6 +262,13 @@ class SessionTable:
         return read_parquet_if_exists(self.store.spark, self.path)
 
     def refresh(self, new: DataFrame, batch_id: int) -> None:
+        stored = self.sessions()
+        if stored is None:
+            # No session stored yet: every stored event is new to the table.
+            recomputed = user_sessions(self.store.events(), self.gap_seconds)
+            contents = recomputed.withColumn("end_day", event_day("session_end"))
+            _overwrite_partitions(contents.repartition("end_day"), self.path, "end_day")
+            return
         gap = F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
         fresh = new.where(~F.col("too_late"))
         envelope = fresh.groupBy("user_id").agg(
@@ -269,22 +279,16 @@ class SessionTable:
         if first_lo is None:
             envelope.unpersist()
             return
-        stored = self.sessions()
         keys = ["user_id", "session_start"]
-        if stored is None:
-            affected = None
-            window = envelope.select("user_id", (F.col("_lo") + gap).alias("_from"), (F.col("_hi") - gap).alias("_to"))
-        else:
-            recent = stored.where(F.col("end_day") >= F.lit(first_lo.date() - ONE_DAY))
-            affected = join_bounded(recent, envelope, "user_id").where(
-                (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))
-            ).select(*keys, "session_end", "end_day").persist()
-            spans = envelope.select("user_id", (F.col("_lo") + gap).alias("_from"), (F.col("_hi") - gap).alias("_to"))
-            spans = spans.unionByName(
-                affected.select("user_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to"))
-            )
-            window = spans.groupBy("user_id").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
-        window = window.persist()
+        recent = stored.where(F.col("end_day") >= F.lit(first_lo.date() - ONE_DAY))
+        affected = join_bounded(recent, envelope, "user_id").where(
+            (F.col("session_end") >= F.col("_lo")) & (F.col("session_start") <= F.col("_hi"))
+        ).select(*keys, "session_end", "end_day").persist()
+        spans = envelope.select("user_id", (F.col("_lo") + gap).alias("_from"), (F.col("_hi") - gap).alias("_to"))
+        spans = spans.unionByName(
+            affected.select("user_id", F.col("session_start").alias("_from"), F.col("session_end").alias("_to"))
+        )
+        window = spans.groupBy("user_id").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")).persist()
         bounds = window.agg(F.min("_from"), F.max("_to")).first()
         events = self.store.events().where(
             F.col("event_day").between(F.lit(bounds[0].date() - ONE_DAY), F.lit(bounds[1].date() + ONE_DAY))
@@ -293,21 +297,15 @@ class SessionTable:
             F.col("event_time").between(F.col("_from"), F.col("_to"))
         )
         recomputed = user_sessions(events, self.gap_seconds).withColumn("end_day", event_day("session_end"))
-        if stored is None:
-            contents = recomputed
-        else:
-            days = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
-            kept = stored.join(F.broadcast(days), "end_day", "left_semi").join(affected.select(*keys), keys, "left_anti")
-            contents = kept.unionByName(recomputed.select(*kept.columns))
-        if stored is None:
-            _overwrite_partitions(contents.repartition("end_day"), self.path, "end_day")
-        else:
-            # The new contents read partitions of the table itself, so they are written
-            # to the batch's own folder before they replace those partitions.
-            staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
-            contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
-            _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
-        for frame in (envelope, window) + (() if affected is None else (affected,)):
+        days = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
+        kept = stored.join(F.broadcast(days), "end_day", "left_semi").join(affected.select(*keys), keys, "left_anti")
+        contents = kept.unionByName(recomputed.select(*kept.columns))
+        # The new contents read partitions of the table itself, so they are written to
+        # the batch's own folder before they replace those partitions.
+        staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
+        contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
+        _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
+        for frame in (envelope, window, affected):
             frame.unpersist()
 
 
