@@ -93,7 +93,7 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per report line, with its number of deliveries."""
-    latest = R.latest_report_lines(T.query_reports(spark, folder))
+    latest = current_lines(spark, folder, "keyword_id", "query", "clicks", "cost")
     return latest.select("line_id", "loaded_at", "versions", "keyword_id", "query", "clicks", "cost")
 
 
@@ -134,13 +134,22 @@ def load_slang_map(spark: SparkSession, folder: str) -> DataFrame:
 # --- reporting over current lines ------------------------------------------------
 
 
-def current_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return R.latest_report_lines(T.query_reports(spark, folder))
+def current_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The current version of every report line, with only ``columns`` (all when none
+    are named) besides the line key. Naming the columns lets the scan read only them:
+    the latest version is picked inside one aggregate, which carries every column it
+    is given."""
+    reports = T.query_reports(spark, folder)
+    if columns:
+        reports = reports.select(*T.REPORT_KEY, *[c for c in columns if c not in T.REPORT_KEY])
+    return R.latest_report_lines(reports)
 
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per category over the current report lines."""
-    lines = current_lines(spark, folder).withColumn("category", normalised_category())
+    lines = current_lines(
+        spark, folder, "category", "impressions", "clicks", "cost", "conversions", "net_revenue"
+    ).withColumn("category", normalised_category())
     out = lines.groupBy("category").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("impressions").cast("long").alias("impressions"),
@@ -156,7 +165,11 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_keyword_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per keyword over the current report lines."""
-    return daily_totals(current_lines(spark, folder))
+    return daily_totals(
+        current_lines(
+            spark, folder, "report_date", "keyword_id", "impressions", "clicks", "cost", "conversions", "net_revenue"
+        )
+    )
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -176,7 +189,9 @@ def top_search_terms_per_category(spark: SparkSession, folder: str, top: int = 1
     Terms are summed per (category, term) first; the per-category ranking then keeps
     ``top`` rows per category, which Spark trims on the map side before the shuffle.
     """
-    lines = current_lines(spark, folder).where(F.col("category").isNotNull() & F.col("query").isNotNull())
+    lines = current_lines(spark, folder, "category", "query", "clicks").where(
+        F.col("category").isNotNull() & F.col("query").isNotNull()
+    )
     terms = lines.select(normalised_category().alias("category"), search_term().alias("term"), "clicks")
     sums = terms.where(F.col("term") != "").groupBy("category", "term").agg(F.sum("clicks").cast("long").alias("clicks"))
     order = Window.partitionBy("category").orderBy(F.col("clicks").desc(), F.col("term").asc())
@@ -186,7 +201,9 @@ def top_search_terms_per_category(spark: SparkSession, folder: str, top: int = 1
 
 def wasted_spend_terms(spark: SparkSession, folder: str, min_clicks: int = 20) -> DataFrame:
     """Search terms with cost and clicks but no conversion, per keyword."""
-    lines = current_lines(spark, folder).where(F.col("keyword_id").isNotNull() & F.col("query").isNotNull())
+    lines = current_lines(spark, folder, "keyword_id", "query", "clicks", "cost", "conversions").where(
+        F.col("keyword_id").isNotNull() & F.col("query").isNotNull()
+    )
     terms = lines.select("keyword_id", search_term().alias("term"), "clicks", "cost", "conversions")
     sums = terms.where(F.col("term") != "").groupBy("keyword_id", "term").agg(
         F.sum("clicks").cast("long").alias("clicks"),
@@ -243,7 +260,7 @@ def geo_cost_cells(spark: SparkSession, folder: str) -> DataFrame:
         & lat.between(-90, 90)
         & lon.between(-180, 180)
     )
-    lines = current_lines(spark, folder).where(usable)
+    lines = current_lines(spark, folder, "user_latitude", "user_longitude", "clicks", "cost").where(usable)
     cells = lines.select(
         F.floor(lat).cast("int").alias("cell_lat"), F.floor(lon).cast("int").alias("cell_lon"), "clicks", "cost"
     )
