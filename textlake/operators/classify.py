@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ class Classifier:
         """Add ``prediction`` (a label index) to every row; ``text`` names the column to
         read (the training query column by default)."""
         out = self.model.transform(df.withColumn("_tokens", tokens(text or self.query)))
-        return out.drop("_tokens", "_features", "_tf", "rawPrediction", "probability")
+        return out.drop("_tokens", "_features", "_tf", "_idf", "rawPrediction", "probability")
 
     def predict_category(
         self, df: DataFrame, text: str | None = None, out: str = "predicted_category"
@@ -77,9 +77,14 @@ def _stages(features: str, model: str, seed: int) -> list:
     if features == "counts":
         feat = [CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=1.0)]
     elif features == "tfidf":
+        # Buckets that never vary over the training rows (most of the 262,144 are never
+        # hit) carry a zero coefficient in the model, so dropping them before the fit
+        # gives the same model and predictions while every optimiser round aggregates
+        # a gradient over the used buckets only.
         feat = [
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TFIDF_FEATURES),
-            IDF(inputCol="_tf", outputCol="_features"),
+            IDF(inputCol="_tf", outputCol="_idf"),
+            VarianceThresholdSelector(featuresCol="_idf", outputCol="_features", varianceThreshold=0.0),
         ]
     else:
         raise ValueError(f"unknown features {features!r}; expected counts or tfidf")
