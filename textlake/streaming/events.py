@@ -88,32 +88,59 @@ class EventStore:
             stored = stored.where(F.col("batch_id") < before_batch)
         return stored
 
+    def latest_event_us(self, before_batch: int) -> int | None:
+        """The latest event time (microseconds) stored by batches before ``before_batch``.
+
+        Each batch records its high mark in a one-row table of its own, so this reads as
+        many rows as there were batches instead of scanning the stored events.
+        """
+        marks = read_parquet_if_exists(self.spark, self.path("latest"))
+        if marks is None:
+            stored = self.events(before_batch=before_batch)
+            if stored is None:
+                return None
+            row = stored.agg(F.max(F.unix_micros("event_time"))).first()
+        else:
+            row = marks.where(F.col("batch_id") < before_batch).agg(F.max("max_event_us")).first()
+        return None if row[0] is None else int(row[0])
+
     def ingest(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's first arrivals not stored by earlier batches; return them.
 
-        The rows go to the batch's own folder, replaced if the batch runs again.
+        Copies of an event share its event time, so only the stored days that the
+        batch's events fall on are read to find events already stored. The rows go to
+        the batch's own folder, replaced if the batch runs again.
         """
         cols = [c for c in batch.columns if c not in ("event_id", "received_at")]
         first = batch.groupBy("event_id").agg(F.min(F.struct("received_at", *cols)).alias("_f"))
         first = first.select("event_id", "_f.*")
         first = clean_event_query(first).withColumn("event_day", event_day())
         first = first.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
+        first = first.persist()
         stored = self.events(before_batch=batch_id)
-        latest = None
+        latest_us = self.latest_event_us(batch_id)
+        fresh = first
         if stored is not None:
-            first = first.join(stored.select("event_day", "event_id"), ["event_day", "event_id"], "left_anti")
-            latest = stored.agg(F.max("event_time")).first()[0]
-        if latest is None:
-            first = first.withColumn("too_late", F.lit(False))
+            # Calendar days of one batch: a short list.
+            days = [r[0] for r in first.select("event_day").distinct().collect()]
+            prior = stored.where(F.col("event_day").isin(days)).select("event_day", "event_id")
+            fresh = first.join(prior, ["event_day", "event_id"], "left_anti")
+        if latest_us is None:
+            too_late = F.lit(False)
         else:
-            cutoff = F.lit(latest).cast("timestamp")
-            too_late = F.unix_micros("event_time") < F.unix_micros(cutoff) - self.lateness_seconds * 1_000_000
-            first = first.withColumn("too_late", too_late)
-        first = first.select(*EVENT_COLUMNS, "query_text", "event_day", "user_bucket", "too_late").cache()
-        pieces = file_pieces(first.count())
+            too_late = F.unix_micros("event_time") < F.lit(latest_us - self.lateness_seconds * 1_000_000)
+        new = fresh.withColumn("too_late", too_late)
+        new = new.select(*EVENT_COLUMNS, "query_text", "event_day", "user_bucket", "too_late").cache()
+        pieces = file_pieces(new.count())
         path = f"{self.path('events')}/batch_id={batch_id}"
-        by_partition(first, "event_day", pieces, "event_id").write.mode("overwrite").partitionBy("event_day").parquet(path)
-        return first
+        by_partition(new, "event_day", pieces, "event_id").write.mode("overwrite").partitionBy("event_day").parquet(path)
+        batch_max = new.agg(F.max(F.unix_micros("event_time"))).first()[0]
+        marks = [x for x in (latest_us, batch_max) if x is not None]
+        if marks:
+            mark = self.spark.createDataFrame([(max(marks),)], "max_event_us long")
+            mark.write.mode("overwrite").parquet(f"{self.path('latest')}/batch_id={batch_id}")
+        first.unpersist()
+        return new
 
 
 # Rows per written file that a batch aims at; a partition value with more rows in one
