@@ -45,7 +45,7 @@ PROSE_RULES = (
     Rule("mean_word_chars", low=2, high=15),
     Rule("symbols_per_word", high=0.1),
     Rule("stop_word_ratio", low=0.02),
-    Rule("dup_line_ratio", high=0.3),
+    Rule("dup_line_ratio", high=0.5),
 )
 
 
@@ -90,21 +90,17 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) <= WINDOW_WORDS, F.lit(0).cast("long")).otherwise(counted)
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
 def text_measures(text: Column) -> Column:
     """A struct of counts and ratios of ``text``, as one built-in expression."""
     text = F.coalesce(text, F.lit(""))
     stop_words = [F.xxhash64(F.lit(w)) for word in STOP_WORDS for w in (word, word.capitalize())]
 
-    def counts(hashes: Column) -> Column:
+    def counts(words: Column, hashes: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
         return F.struct(
             F.size(hashes).cast("long").alias("n_words"),
-            F.length(_without(text, SPACES)).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
+            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
+            F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             F.size(lines).alias("n_lines"),
             _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
             _repeated_words(hashes).alias("n_repeat_words"),
@@ -112,7 +108,8 @@ def text_measures(text: Column) -> Column:
         )
 
     words = F.array_remove(F.split(text, f"[{SPACES}]+"), "")
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), counts)
+    hashed = lambda words: F.transform(words, lambda w: F.xxhash64(w))
+    return _let(words, lambda words: _let(hashed(words), lambda hashes: counts(words, hashes)))
 
 
 def _ratio(part: Column, whole: Column) -> Column:
