@@ -202,10 +202,12 @@ def train_toxicity(labelled: DataFrame, max_words: int = 50_000, max_texts: int
     counts = counts.withColumn("lift", (F.col("toxic") / total[0]) / ((F.col("clean") + 1) / total[1]))
     counts = stored(counts, "toxicity-words")
     # Copies of one toxic text share all their rare words. So each text has one vote, split
-    # among its candidate words; insults get whole votes from many texts.
-    candidates = counts.where("toxic >= 6 and lift > 4").orderBy(F.desc("toxic"), "word").limit(max_words).select("word")
-    votes = held.where("toxic = 1").join(F.broadcast(candidates), "word").groupBy("copy").agg(F.collect_list("word").alias("words"))
-    votes = votes.select(F.explode("words").alias("word"), (1 / F.size("words")).alias("vote")).groupBy("word").agg(F.sum("vote").alias("votes"))
+    # among its candidate words in favour of those that many toxic texts hold.
+    candidates = counts.where("toxic >= 6 and lift > 4").orderBy(F.desc("toxic"), "word").limit(max_words)
+    candidates = candidates.select("word", (F.col("toxic") * F.col("toxic")).alias("weight"))
+    votes = held.where("toxic = 1").join(F.broadcast(candidates), "word").groupBy("copy")
+    votes = votes.agg(F.collect_list(F.struct("word", "weight")).alias("words"), F.sum("weight").alias("all"))
+    votes = votes.select("all", F.inline("words")).groupBy("word").agg(F.sum(F.col("weight") / F.col("all")).alias("votes"))
     telling = [r.word for r in votes.where(F.col("votes") >= max(0.6, 0.0015 * total[0])).orderBy(F.desc("votes"), "word").limit(400).collect()]
     plain = [r.word for r in counts.where("clean >= 1 and lift < 3").orderBy(F.xxhash64("word"), "word").limit(max_words).collect()]
     if not telling or not plain:
