@@ -203,8 +203,9 @@ def _pieces(search: Search):
                 begin = np.concatenate([[0], units.text_ends[:-1]])[text]
                 whole = memoryview(data)
                 body = [None if k else bytes(whole[a:b]) for k, a, b in zip(known, units.starts[first], units.ends[last - 1])] if len(order) else []
-                key = np.where(known, mixed(first.astype(np.uint64)), key)  # nothing left to compare: spread
-                columns = [key.view(np.int64), ids[rows][text], (first - begin).astype(np.int32), windows.astype(np.int32), lead.astype(np.int32)]
+                doc = ids[rows][text]
+                key = np.where(known, mixed(doc.view(np.uint64) * np.uint64(BASE) + first.astype(np.uint64)), key)  # nothing left to compare: spread
+                columns = [key.view(np.int64), doc, (first - begin).astype(np.int32), windows.astype(np.int32), lead.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(body, pa.binary())], ["key", "doc_id", "first", "windows", "lead", "body"])
 
     return cut
