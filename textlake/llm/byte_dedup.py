@@ -149,7 +149,7 @@ def remove_repeated_strings(documents: DataFrame, search: Search = STRINGS) -> D
                 if ranges is None:
                     out.append((len(data), 0, 0, data))
                     continue
-                gone = covered(ranges, len(data))
+                gone = covered(ranges, len(data), search.length)
                 runs = np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))
                 out.append((len(data), int(gone.sum()), runs, np.frombuffer(data, np.uint8)[~gone].tobytes()))
             cut = pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])

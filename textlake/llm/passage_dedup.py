@@ -50,7 +50,7 @@ def remove_repeated_passages(documents: DataFrame, search: Search = PASSAGES) ->
             out = []
             for text, ranges in zip(batch["text"], batch["ranges"]):
                 words = (text or "").encode().split()
-                gone = covered(ranges, len(words)) if ranges is not None else np.zeros(0, bool)
+                gone = covered(ranges, len(words), search.length) if ranges is not None else np.zeros(0, bool)
                 kept = [w for w, g in zip(words, gone) if not g] if gone.any() else words
                 out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             cut = pd.DataFrame(out, columns=["n_words", "n_removed", "text"])

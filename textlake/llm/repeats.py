@@ -4,12 +4,13 @@ A window of ``length`` units (bytes or words) is named by its anchor: of the ``g
 pieces inside it, the one with the smallest hash. Equal windows have equal anchors, and
 neighbouring windows mostly share one, so there is one anchor for many units.
 
-1. Count anchors over all documents. Only those seen twice can belong to a repeated window.
-2. Neighbouring windows that share such an anchor travel as one string to the anchor's
+1. Equal texts meet by digest: all but the first repeat as a whole.
+2. Count anchors over the others. Only those seen twice can belong to a repeated window.
+3. Neighbouring windows that share such an anchor travel as one string to the anchor's
    task. Within a task's block of documents equal strings are sent once; the later ones are
    known to repeat. Windows of very frequent anchors travel one by one, spread by their own
    content, so that no anchor gathers in one task.
-3. Each operator compares the windows that met, and the repeated ranges return to their
+4. Each operator compares the windows that met, and the repeated ranges return to their
    documents.
 
 Documents without an id have no place in the order of documents and keep all their text.
@@ -25,10 +26,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GROUP_BYTES = 4_000_000
 PIECES = "key long, doc_id long, first int, windows int, lead int, body binary"
 RANGES = "doc_id long, first int, last int"
+WHOLE = 2**31 - 1
 
 # An odd multiplier and its inverse make any range's hash a difference of running sums.
 BASE = 0x9E3779B97F4A7C15
@@ -200,9 +203,17 @@ def _pieces(search: Search):
                 earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else order
                 known = np.zeros(len(order), bool)
                 known[order] = ~new if search.within_text else text[order] != text[earliest]
+                # Neighbouring strings that are known to repeat are one range.
+                order = np.lexsort((first, known))
+                text, first, windows, lead, key, known = (x[order] for x in (text, first, windows, lead, key, known))
+                follows = known[1:] & known[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + windows[:-1])
+                new = np.flatnonzero(np.concatenate([[True], ~follows])[: len(order)])
+                windows = np.add.reduceat(windows, new) if len(new) else windows
+                text, first, lead, key, known = (x[new] for x in (text, first, lead, key, known))
+                last = first + windows + search.length - 1
                 begin = np.concatenate([[0], units.text_ends[:-1]])[text]
                 whole = memoryview(data)
-                body = [None if k else bytes(whole[a:b]) for k, a, b in zip(known, units.starts[first], units.ends[last - 1])] if len(order) else []
+                body = [None if k else bytes(whole[a:b]) for k, a, b in zip(known, units.starts[first], units.ends[last - 1])] if len(new) else []
                 doc = ids[rows][text]
                 key = np.where(known, mixed(doc.view(np.uint64) * np.uint64(BASE) + first.astype(np.uint64)), key)  # nothing left to compare: spread
                 columns = [key.view(np.int64), doc, (first - begin).astype(np.int32), windows.astype(np.int32), lead.astype(np.int32)]
@@ -268,23 +279,33 @@ def joined_bodies(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def repeated_ranges(documents: DataFrame, search: Search) -> DataFrame:
     """``documents`` (``doc_id``, ``text``) with ``ranges``: the unit ranges (first, last) that
     repeated windows cover, in any order and possibly overlapping; null where there are none."""
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    placed = documents.where("doc_id is not null")
-    anchors = placed.mapInArrow(_anchor_counts(search), "key long, doc_id long, seen int")
+    if documents.schema["doc_id"].dataType != T.LongType():
+        documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents = documents.select("doc_id", "text")
+    # One shuffle of the texts serves every step below.
+    placed = documents.where("doc_id is not null").repartition("doc_id")
+    names = documents.where("doc_id is not null and text is not null")
+    names = names.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    firsts = names.groupBy("a", "b").agg(F.min("doc_id").alias("original"))
+    copies = names.join(firsts, ["a", "b"]).where("doc_id != original").select("doc_id")
+    originals = placed.join(copies, "doc_id", "left_anti")
+
+    anchors = originals.mapInArrow(_anchor_counts(search), "key long, doc_id long, seen int")
     counts = anchors.groupBy("key").agg(F.sum("seen").alias("n")).where("n > 1")
     marked = anchors.join(counts, "key").groupBy("doc_id")
     marked = marked.agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("n") > search.frequent, F.col("key"))).alias("frequent"))
-    pieces = placed.join(marked, "doc_id").mapInArrow(_pieces(search), PIECES)
+    pieces = originals.join(marked, "doc_id").mapInArrow(_pieces(search), PIECES)
     met = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(search), RANGES)
+    met = met.union(copies.select("doc_id", F.lit(0).alias("first"), F.lit(WHOLE).alias("last")))
     ranges = met.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     unplaced = documents.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
     return placed.join(ranges, "doc_id", "left").union(unplaced)
 
 
-def covered(ranges, n: int) -> np.ndarray:
-    """Which of ``n`` units the ``ranges`` cover."""
+def covered(ranges, n: int, length: int) -> np.ndarray:
+    """Which of a text's ``n`` units the ``ranges`` of ``length``-unit windows cover."""
     change = np.zeros(n + 1, np.int64)
-    if ranges is not None:
+    if ranges is not None and n >= length:
         np.add.at(change, [r["first"] for r in ranges], 1)
-        np.add.at(change, [r["last"] for r in ranges], -1)
+        np.add.at(change, [min(n, r["last"]) for r in ranges], -1)
     return np.cumsum(change)[:n] > 0
