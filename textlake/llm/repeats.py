@@ -282,24 +282,24 @@ def repeated_ranges(documents: DataFrame, search: Search) -> DataFrame:
     if documents.schema["doc_id"].dataType != T.LongType():
         documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
     documents = documents.select("doc_id", "text")
-    # One shuffle of the texts serves every step below.
-    placed = documents.where("doc_id is not null").repartition("doc_id")
+    # Every join below is a merge join on the id, so that one shuffle of the texts serves all.
+    placed = documents.where("doc_id is not null")
     names = documents.where("doc_id is not null and text is not null")
     names = names.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
     firsts = names.groupBy("a", "b").agg(F.min("doc_id").alias("original"))
     copies = names.join(firsts, ["a", "b"]).where("doc_id != original").select("doc_id")
-    originals = placed.join(copies, "doc_id", "left_anti")
+    originals = placed.join(copies.hint("merge"), "doc_id", "left_anti")
 
     anchors = originals.mapInArrow(_anchor_counts(search), "key long, doc_id long, seen int")
     counts = anchors.groupBy("key").agg(F.sum("seen").alias("n")).where("n > 1")
     marked = anchors.join(counts, "key").groupBy("doc_id")
     marked = marked.agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("n") > search.frequent, F.col("key"))).alias("frequent"))
-    pieces = originals.join(marked, "doc_id").mapInArrow(_pieces(search), PIECES)
+    pieces = originals.join(marked.hint("merge"), "doc_id").mapInArrow(_pieces(search), PIECES)
     met = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(search), RANGES)
     met = met.union(copies.select("doc_id", F.lit(0).alias("first"), F.lit(WHOLE).alias("last")))
     ranges = met.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     unplaced = documents.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    return placed.join(ranges, "doc_id", "left").union(unplaced)
+    return placed.join(ranges.hint("merge"), "doc_id", "left").union(unplaced)
 
 
 def covered(ranges, n: int, length: int) -> np.ndarray:
