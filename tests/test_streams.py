@@ -204,3 +204,22 @@ def test_catalogue_stream_restart_gives_the_batch_merge(spark, odd):
     stream.run(read_change_stream(spark, src))
     expected = reports.merge_keyword_changes(spark, odd).collect()
     assert sorted(stream.current().collect()) == sorted(expected)
+
+
+def test_streams_read_tables_stored_as_part_files(spark, tiny, tmp_path):
+    from textlake.plans import streams
+
+    for name in ("search_events", "keyword_changes", "ad_keywords"):
+        table = spark.read.parquet(f"{tiny}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (streams.stream_ingest_search_events, streams.stream_keyword_changes_upsert):
+        one, parts = job(spark, tiny), job(spark, str(tmp_path))
+        assert one.count() == parts.count() > 0
+        assert one.exceptAll(parts.select(*one.columns)).count() == 0
+
+
+def test_a_folder_without_finished_files_counts_as_not_written(spark, tmp_path):
+    from textlake.session import read_parquet_if_exists
+
+    (tmp_path / "table" / "_temporary" / "0").mkdir(parents=True)
+    assert read_parquet_if_exists(spark, str(tmp_path / "table")) is None

@@ -73,13 +73,18 @@ def idf_array(model: IDFModel) -> list[float]:
     return [float(x) for x in model.idf.toArray()]
 
 
+def weighted_counts(counts: Column, idf: Sequence[float]) -> Column:
+    """Each bucket's count times its weight, as ``array<double>``."""
+    weights = F.lit([float(x) for x in idf]).cast("array<double>")
+    return F.zip_with(counts, weights, lambda c, w: c * w)
+
+
 def unit_tfidf(counts: Column, idf: Sequence[float]) -> Column:
     """counts * idf scaled to unit length, as ``array<double>``; a zero vector stays zero.
 
     ``idf`` is a short literal array (one weight per bucket) taken from a fitted model.
     """
-    weights = F.lit([float(x) for x in idf]).cast("array<double>")
-    weighted = F.zip_with(counts, weights, lambda c, w: c * w)
+    weighted = weighted_counts(counts, idf)
     norm = F.sqrt(F.aggregate(weighted, F.lit(0.0), lambda acc, x: acc + x * x))
     return F.when(norm > 0, F.transform(weighted, lambda x: x / norm)).otherwise(weighted)
 
@@ -89,6 +94,15 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def cosine(a: Column, b: Column) -> Column:
+    """Cosine of two equally long ``array<double>`` columns; 0 where either is all zeros.
+
+    The dot product is divided by both lengths once, instead of scaling every element.
+    """
+    lengths = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
+    return F.when(lengths > 0, dot(a, b) / lengths).otherwise(F.when(lengths.isNotNull(), F.lit(0.0)))
+
+
 def counts_array(df: DataFrame, tokens_col: str, out: str, num_features: int = SIMILARITY_FEATURES) -> DataFrame:
     """Add ``out``: dense ``array<double>`` of hashed token counts."""
     tmp = out + "_vec"
@@ -159,10 +173,10 @@ def score_pair(
     scored = df.withColumn("_lt", tokens(left)).withColumn("_rt", tokens(right))
     scored = counts_array(scored, "_lt", "_lc", num_features)
     scored = counts_array(scored, "_rt", "_rc", num_features)
-    scored = scored.withColumn("_lv", unit_tfidf(F.col("_lc"), idf_left)).withColumn(
-        "_rv", unit_tfidf(F.col("_rc"), idf_right)
+    scored = scored.withColumn("_lv", weighted_counts(F.col("_lc"), idf_left)).withColumn(
+        "_rv", weighted_counts(F.col("_rc"), idf_right)
     )
-    sim = F.least(F.greatest(dot(F.col("_lv"), F.col("_rv")), F.lit(0.0)), F.lit(1.0))
+    sim = F.least(F.greatest(cosine(F.col("_lv"), F.col("_rv")), F.lit(0.0)), F.lit(1.0))
     return scored.withColumn(out, sim).drop("_lt", "_rt", "_lc", "_rc", "_lv", "_rv")
 
 

@@ -70,6 +70,7 @@ class JobResult:
     rows_read: int
     test_rows: int
     accuracy: float | None
+    rows_rejected: int = 0
 
 
 def clean_first_steps(contractions: dict[str, str], slang: dict[str, str]) -> list:
@@ -142,9 +143,12 @@ def run_search_term_job(
     """
     checkpoint_root(spark)
     if input_format == "csv":
-        raw = D.read_delimited(spark, input_path, TB.REPORT_SCHEMA, sep=sep).rows
+        read = D.read_delimited(spark, input_path, TB.REPORT_SCHEMA, sep=sep)
+        raw, rows_rejected = read.rows, read.rejected_count()
+        if rows_rejected:
+            log.warning("search-term job: %s rows of %s did not parse and are left out", rows_rejected, input_path)
     elif input_format == "parquet":
-        raw = spark.read.schema(TB.REPORT_SCHEMA).parquet(input_path)
+        raw, rows_rejected = spark.read.schema(TB.REPORT_SCHEMA).parquet(input_path), 0
     else:
         raise ValueError(f"unknown input format {input_format!r}")
     counter = Observation("rows_read")
@@ -164,7 +168,7 @@ def run_search_term_job(
     log.info("search-term job: hold-out accuracy %s on %s rows", acc["accuracy"], acc["test_rows"])
     D.write_delimited(out, output_path, sep="\t", exact=True)
     prepared.unpersist()
-    return JobResult(output_path, rows_read, int(acc["test_rows"]), acc["accuracy"])
+    return JobResult(output_path, rows_read, int(acc["test_rows"]), acc["accuracy"], rows_rejected)
 
 
 def _job_query(spark: SparkSession, folder: str, order: str, name: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,5 +111,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The parquet table at ``path``, or ``None`` when nothing was written there yet."""
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The parquet table at ``path``, or ``None`` when no file of it was finished yet: the
+    folder is missing, or holds only what a stopped or an empty write left."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise

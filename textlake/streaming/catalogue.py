@@ -29,10 +29,11 @@ log = logging.getLogger("textlake")
 def read_change_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(KEYWORD_CHANGE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(KEYWORD_CHANGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces the path is a glob, which may name single files as well as folders.
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 def apply_if_later(state: DataFrame, changes: DataFrame) -> DataFrame:

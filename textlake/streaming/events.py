@@ -63,11 +63,13 @@ def clean_event_query(df: DataFrame, source: str = "query_text", out: str = "que
 def read_event_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The search event files of ``folder`` matching ``pattern`` as a stream."""
-    reader = spark.readStream.schema(SEARCH_EVENT_SCHEMA).option("pathGlobFilter", pattern)
+    """The search events of ``folder`` as a stream: every entry matching ``pattern``, be it one
+    file or a folder of part files."""
+    reader = spark.readStream.schema(SEARCH_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces the path is a glob, which may name single files as well as folders.
+    return reader.parquet(f"{folder}/{{{pattern}}}")
 
 
 class EventStore:
