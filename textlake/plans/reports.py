@@ -6,6 +6,8 @@ Each public function takes a Spark session and the folder holding the tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,14 @@ from textlake.functions import text as tx
 from textlake.operators import catalogue as cat
 from textlake.operators import rows as R
 from textlake.plans.text import _preprocess, apply_steps, preprocess_steps, report_lines
+from textlake.session import join_bounded, materialize, work_dir
 from textlake.sources import tables as T
 from textlake.sources.lexicons import contraction_table, slang_table
+from textlake.sources.staging import DeliveredFiles, file_name
+from textlake.sources.versions import VersionedTable
+from textlake.streaming.catalogue import KeywordCatalogue
+
+log = logging.getLogger("textlake")
 
 METRIC_COLUMNS = [
     "max_cpc",
@@ -163,13 +171,43 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DAILY_COLUMNS = """report_date date, keyword_id long, lines long, impressions long, clicks long, cost double,
+    conversions double, net_revenue double"""
+
+
 def daily_keyword_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals per keyword over the current report lines."""
-    return daily_totals(
-        current_lines(
-            spark, folder, "report_date", "keyword_id", "impressions", "clicks", "cost", "conversions", "net_revenue"
-        )
-    )
+    """Daily totals per keyword over the current report lines, kept as a stored table."""
+    state = work_dir(spark, "daily_keyword_performance", folder)
+    return refresh_daily_totals(spark, T.query_reports(spark, folder), state)
+
+
+def refresh_daily_totals(spark: SparkSession, reports: DataFrame, state_dir: str) -> DataFrame:
+    """Bring the stored daily totals up to date with the delivered ``reports``; return them.
+
+    Only days that lines of newly delivered files touch are rewritten. A correction may
+    move a line to another day, so every day that any version of such a line names counts
+    as touched. File names are recorded last: a stopped run is simply done again.
+    """
+    days = VersionedTable(spark, f"{state_dir}/days", DAILY_COLUMNS, "report_date")
+    files = DeliveredFiles(spark, f"{state_dir}/files")
+    new_files = files.new(reports).persist()
+    if not new_files.isEmpty():
+        measures = ["keyword_id", "impressions", "clicks", "cost", "conversions", "net_revenue"]
+        totals = daily_totals(R.latest_report_lines(reports.select(*T.REPORT_KEY, "report_date", *measures)))
+        touched = None
+        if days.version() is not None:
+            names = new_files.select(F.col("source_file").alias("_file"))
+            new_lines = join_bounded(reports, names, file_name() == F.col("_file"), "left_semi").select("line_id")
+            touched = reports.select("line_id", "report_date").join(new_lines, "line_id", "left_semi")
+            touched = touched.select("report_date").distinct().persist()
+            same_day = totals["report_date"].eqNullSafe(touched["report_date"])
+            totals = totals.join(F.broadcast(touched), same_day, "left_semi")  # calendar days
+        days.replace(totals, touched)
+        files.record(new_files)
+        if touched is not None:
+            touched.unpersist()
+    new_files.unpersist()
+    return days.read()
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -335,30 +373,40 @@ def with_reasons(df: DataFrame) -> DataFrame:
 
 
 def validate_report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Report lines that fail at least one check, with the failed checks."""
-    lines = report_lines(
-        spark,
-        folder,
-        "query",
-        "keyword",
-        "category",
-        "clicks",
-        "impressions",
-        "cost",
-        "avg_position",
-        "cost_keyword",
-        "user_latitude",
-        "user_longitude",
-    )
-    return with_reasons(lines).where(F.size("reasons") > 0).select(*T.REPORT_KEY, "reasons")
+    """Report lines that fail at least one check, with the failed checks; also stores the
+    lines that pass for later jobs to read."""
+    return split_valid_rows(T.query_reports(spark, folder), work_dir(spark, "validate_report_rows", folder))
+
+
+def split_valid_rows(reports: DataFrame, out_dir: str) -> DataFrame:
+    """Check report rows and write three tables under ``out_dir``, replaced on a rerun:
+
+    * ``validated``: each line that passes every check, once, with all its columns,
+    * ``quarantine``: key and ``reasons`` of each line that fails (also returned),
+    * ``reason_counts``: the lines that fail each check.
+    """
+    checked = with_reasons(reports)
+    passing = R.distinct_by_key(checked.where(F.size("reasons") == 0).drop("reasons"))
+    failing = R.distinct_by_key(checked.where(F.size("reasons") > 0).select(*T.REPORT_KEY, "reasons"))
+    passing.write.mode("overwrite").parquet(f"{out_dir}/validated")
+    quarantine = materialize(failing, f"{out_dir}/quarantine")
+    counts = quarantine.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    counts = materialize(counts, f"{out_dir}/reason_counts")
+    for row in counts.collect():  # one row per check
+        log.info("report validation: %s lines fail %s", row.lines, row.reason)
+    return quarantine
 
 
 # --- keyword catalogue -----------------------------------------------------------
 
 
 def merge_keyword_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The current keyword catalogue after the change feed."""
-    return cat.merge_keyword_changes(T.ad_keywords(spark, folder), T.keyword_changes(spark, folder))
+    """The stored keyword catalogue with the change feed merged into it; a change merged
+    before has no further effect."""
+    path = work_dir(spark, "merge_keyword_changes", folder) + "/catalogue"
+    stored = KeywordCatalogue(spark, path, T.ad_keywords(spark, folder))
+    stored.merge(T.keyword_changes(spark, folder))
+    return stored.current()
 
 
 def keyword_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,8 +426,8 @@ def orphan_report_keywords(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("keyword_id")
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("line_id").alias("lines"))
     )
-    current = merge_keyword_changes(spark, folder).select("keyword_id")
-    return per_keyword.join(current, "keyword_id", "left_anti")
+    current = cat.merge_keyword_changes(T.ad_keywords(spark, folder), T.keyword_changes(spark, folder))
+    return per_keyword.join(current.select("keyword_id"), "keyword_id", "left_anti")
 
 
 # --- pages, domains and events ----------------------------------------------------

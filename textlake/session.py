@@ -110,6 +110,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a glob pattern, asked of the file system that holds them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The parquet table at ``path``, or ``None`` when no file of it was finished yet: the
     folder is missing, or holds only what a stopped or an empty write left."""

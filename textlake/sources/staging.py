@@ -8,26 +8,23 @@ older corrections change nothing. The rule is associative and commutative, which
 the result does not depend on how files are grouped into runs, and loading a file again
 is a no-op.
 
-State lives under one folder as numbered versions:
-
-* ``lines/version=N`` -- the merged table after run N,
-* ``files/version=N`` -- the names of all files merged up to run N.
-
-A run writes its lines first and its file list last; a version counts as committed only
-once its file list exists. A run stopped midway leaves no committed version, so the next
-run starts again from the last committed one: nothing is lost or doubled.
+A run merges its rows into a versioned table first and records its file names last. A run
+stopped before the table's change is complete leaves the table as it was; one stopped
+after it merges the same files once more, which changes nothing.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlake.operators.rows import latest_per_key
-from textlake.session import read_parquet_if_exists
+from textlake.session import join_bounded, read_parquet_if_exists
+from textlake.sources.tables import REPORT_SCHEMA
+from textlake.sources.versions import VersionedTable
 
 log = logging.getLogger("textlake")
 
@@ -46,63 +43,75 @@ def stage_table(df: DataFrame, name: str, path: str, schema: T.StructType) -> Da
     return df.sparkSession.table(name)
 
 
-class IncrementalReportLoad:
-    """Merge delivered report files into a ``line_id``-keyed table, one run at a time."""
+class DeliveredFiles:
+    """The names of the delivered files that a job has dealt with."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, key: str = "line_id", order: str = "loaded_at"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
+        self.path = path
+
+    def names(self) -> DataFrame:
+        stored = read_parquet_if_exists(self.spark, self.path)
+        return self.spark.createDataFrame([], "source_file string") if stored is None else stored
+
+    def new(self, delivered: DataFrame) -> DataFrame:
+        """Names in ``delivered`` not recorded yet; rows without a name count as one file ''."""
+        return delivered.select(file_name().alias("source_file")).distinct().join(self.names(), "source_file", "left_anti")
+
+    def record(self, files: DataFrame) -> None:
+        files.write.mode("append").parquet(self.path)
+
+
+def file_name() -> Column:
+    return F.coalesce("source_file", F.lit(""))
+
+
+class IncrementalReportLoad:
+    """Merge delivered report files into a ``line_id``-keyed table, one run at a time.
+
+    The table is cut into ``buckets`` by a hash of the key, and a run reads and rewrites
+    only the buckets its rows fall into. Choose as many as keep a bucket at a few GB.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        schema: T.StructType = REPORT_SCHEMA,
+        key: str = "line_id",
+        order: str = "loaded_at",
+        buckets: int = 64,
+    ):
+        self.columns = schema.names
         self.key = key
         self.order = order
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        self.files = DeliveredFiles(spark, f"{state_dir.rstrip('/')}/files")
+        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        self.lines = VersionedTable(spark, f"{state_dir.rstrip('/')}/lines", stored, "bucket")
 
-    @property
-    def lines_path(self) -> str:
-        return f"{self.state_dir}/lines"
-
-    @property
-    def files_path(self) -> str:
-        return f"{self.state_dir}/files"
-
-    def committed_version(self) -> int | None:
-        files = read_parquet_if_exists(self.spark, self.files_path)
-        if files is None:
-            return None
-        row = files.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
-    def loaded_files(self) -> DataFrame:
-        version = self.committed_version()
-        if version is None:
-            return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(self.files_path).where(F.col("version") == version).select("source_file")
-
-    def current(self) -> DataFrame | None:
-        version = self.committed_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.lines_path).where(F.col("version") == version).drop("version")
+    def current(self) -> DataFrame:
+        return self.lines.read().select(*self.columns)
 
     def run(self, delivered: DataFrame, max_files: int | None = None) -> int:
         """Merge files of ``delivered`` not loaded yet (the ``max_files`` smallest names
         when set). Returns the number of files merged."""
-        new_files = delivered.select("source_file").distinct().join(self.loaded_files(), "source_file", "left_anti")
+        new_files = self.files.new(delivered)
         if max_files is not None:
             new_files = new_files.orderBy("source_file").limit(max_files)
-        new_files = new_files.cache()
+        new_files = new_files.persist()
         n_new = new_files.count()
-        if n_new == 0:
-            new_files.unpersist()
-            return 0
-        batch = delivered.join(F.broadcast(new_files) if n_new <= 100_000 else new_files, "source_file", "left_semi")
-        stored = self.current()
-        merged_input = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
-        merged = latest_per_key(merged_input, self.key, self.order)
-        version = (self.committed_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.lines_path}/version={version}")
-        all_files = new_files.unionByName(self.loaded_files()).distinct()
-        all_files.write.mode("overwrite").parquet(f"{self.files_path}/version={version}")
+        if n_new > 0:
+            names = new_files.select(F.col("source_file").alias("_file"))
+            batch = join_bounded(delivered.select(*self.columns), names, file_name() == F.col("_file"), "left_semi")
+            batch = batch.withColumn("bucket", self.bucket)
+            touched = batch.select("bucket").distinct()
+            stored = self.lines.read().join(F.broadcast(touched), "bucket", "left_semi")
+            merged = latest_per_key(stored.unionByName(batch), self.key, self.order)
+            self.lines.replace(merged, touched)
+            self.files.record(new_files)
+            log.info("incremental load: merged %s files", n_new)
         new_files.unpersist()
-        log.info("incremental load: merged %s files into version %s", n_new, version)
         return n_new
 
     def run_all(self, delivered: DataFrame, max_files: int | None = None) -> int:

@@ -7,21 +7,21 @@ back. Each micro-batch reduces its changes to the latest per keyword and applies
 only when it is later than the keyword's last applied change; repeats and older
 changes do nothing.
 
-Versions are numbered by batch: batch ``b`` reads versions ``<= b`` and writes version
-``b + 1`` of the buckets it touches. A batch replayed after a failure reads the same base
-and rewrites the same version, so nothing is applied twice.
+Versions are numbered by batch: batch ``b`` builds version ``b + 1`` on version ``b``. A
+batch replayed after a failure finds its version finished, or builds it again on the same
+base, so nothing is applied twice.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.operators.catalogue import CATALOGUE_COLUMNS, IMAGE_COLUMNS, last_change_per_keyword
-from textlake.session import read_parquet_if_exists
 from textlake.sources.tables import KEYWORD_CHANGE_SCHEMA
+from textlake.sources.versions import VersionedTable
 
 log = logging.getLogger("textlake")
 
@@ -66,65 +66,50 @@ def apply_if_later(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-class CatalogueStream:
-    """Applies the change stream to a catalogue table under ``state_dir``.
+class KeywordCatalogue:
+    """The keyword catalogue as a stored table that changes are merged into.
 
-    The state is cut into ``buckets`` by a hash of ``keyword_id`` and stored as
-    ``state/bucket=K/version=V``. A batch rewrites only the buckets its changes touch, so
-    the work per batch follows the batch, not the catalogue. The state as of batch ``b``
-    is, per bucket, its latest version ``<= b`` (or the initial catalogue rows of a
-    bucket no batch has touched yet).
+    The table starts as a copy of ``catalogue`` and is cut into ``buckets`` by a hash of
+    ``keyword_id``; a merge rewrites only the buckets its changes touch. Choose as many as
+    keep a bucket at a few GB.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, catalogue: DataFrame, buckets: int = 64):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.catalogue = catalogue
-        self.buckets = buckets
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.state_dir}/state"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("keyword_id"), F.lit(self.buckets)).cast("int")
-
-    def _initial(self) -> DataFrame:
-        return self.catalogue.select(*CATALOGUE_COLUMNS).select(
+    def __init__(self, spark: SparkSession, path: str, catalogue: DataFrame, buckets: int = 64):
+        self.bucket = F.pmod(F.xxhash64("keyword_id"), F.lit(buckets)).cast("int")
+        initial = catalogue.select(*CATALOGUE_COLUMNS).select(
             "*",
             F.lit(None).cast("timestamp").alias("applied_at"),
             F.lit(None).cast("long").alias("applied_id"),
             F.lit(False).alias("deleted"),
-            self._bucket().alias("bucket"),
+            self.bucket.alias("bucket"),
         )
+        self.table = VersionedTable(spark, path, initial.schema, "bucket")
+        if self.table.version() is None:
+            self.table.replace(initial, version=0)
+
+    def merge(self, changes: DataFrame, version: int | None = None) -> None:
+        """Apply ``changes``; ``version`` numbers the merge, so that a replayed one does nothing."""
+        changes = changes.withColumn("bucket", self.bucket)
+        touched = changes.select("bucket").distinct()
+        stored = self.table.read(upto=None if version is None else version - 1)
+        base = stored.join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+        merged = apply_if_later(base, changes.drop("bucket")).withColumn("bucket", self.bucket)
+        self.table.replace(merged, touched, version)
 
-    def _state(self, upto: int | None = None) -> DataFrame:
-        """Every bucket's latest state, considering versions ``<= upto`` only."""
-        initial = self._initial()
-        versions = read_parquet_if_exists(self.spark, self.state_path)
-        if versions is None:
-            return initial
-        if upto is not None:
-            versions = versions.where(F.col("version") <= upto)
-        # One row per bucket, so the table is small by construction.
-        latest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
-        current = versions.join(F.broadcast(latest), ["bucket", "version"], "left_semi").drop("version")
-        untouched = initial.join(F.broadcast(latest.select("bucket")), "bucket", "left_anti")
-        return current.unionByName(untouched)
+    def current(self) -> DataFrame:
+        """The live catalogue, without the rows kept for deleted keywords."""
+        return self.table.read().where(~F.col("deleted")).select(*CATALOGUE_COLUMNS)
+
+
+class CatalogueStream:
+    """Merges the change stream into a ``KeywordCatalogue`` under ``state_dir``."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, catalogue: DataFrame, buckets: int = 64):
+        self.state_dir = state_dir.rstrip("/")
+        self.catalogue = KeywordCatalogue(spark, f"{self.state_dir}/state", catalogue, buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("bucket", self._bucket())
-        touched = changes.select("bucket").distinct()
-        base = self._state(upto=batch_id).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-        new_state = apply_if_later(base, changes.drop("bucket"))
-        new_state = new_state.withColumn("bucket", self._bucket()).withColumn("version", F.lit(batch_id + 1))
-        (
-            new_state.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "version")
-            .parquet(self.state_path)
-        )
+        self.catalogue.merge(batch, version=batch_id + 1)
         log.info("keyword change stream: batch %s applied", batch_id)
 
     def run(self, source: DataFrame) -> None:
@@ -137,5 +122,4 @@ class CatalogueStream:
         query.awaitTermination()
 
     def current(self) -> DataFrame:
-        """The live catalogue: every bucket's latest state without tombstones."""
-        return self._state().where(~F.col("deleted")).select(*CATALOGUE_COLUMNS)
+        return self.catalogue.current()

@@ -12,11 +12,13 @@ delivered files; every micro-batch goes through ``foreachBatch``:
    whose ``event_time`` is more than the allowed lateness behind the latest event time
    stored before the batch is marked ``too_late``; aggregates skip it and it is listed
    in the late-event table.
-4. Derived tables are recomputed for the partitions the batch touched only (days, or
-   user buckets for sessions) and written with dynamic partition overwrite.
+4. Derived tables are recomputed for the days that the batch's accepted events touch;
+   days reached only by events too late are left alone.
 
-Each step is idempotent for a given batch: a batch replayed after a failure finds its
-events already stored and rewrites the same partitions. Progress (the files consumed)
+Each step is idempotent for a given batch: a batch replayed after a failure replaces its
+own events and rebuilds the same partitions from them. Sessions build on the stored
+sessions, so they are kept as a versioned table, in which a stopped change has no
+effect. Progress (the files consumed)
 lives in the streaming checkpoint, so a restarted run resumes where the last one
 committed, losing and repeating nothing.
 """
@@ -35,13 +37,17 @@ from textlake.operators import sketches
 from textlake.plans.text import apply_steps
 from textlake.session import join_bounded, read_parquet_if_exists
 from textlake.sources.tables import SEARCH_EVENT_SCHEMA
+from textlake.sources.versions import VersionedTable
 
 log = logging.getLogger("textlake")
 
 LATENESS_SECONDS = 4 * 24 * 3600
 SESSION_GAP_SECONDS = 30 * 60
-USER_BUCKETS = 64
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "received_at", "keyword_id", "query"]
+STORED_EVENT = """event_id long, user_id long, event_time timestamp, received_at timestamp, keyword_id long,
+    query string, query_text string, too_late boolean, batch_id long, event_day date"""
+SESSION = """user_id long, session_start timestamp, session_end timestamp, searches long, keywords long,
+    end_day date"""
 
 
 def event_day(ts: str = "event_time"):
@@ -83,10 +89,12 @@ class EventStore:
     def path(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def events(self, before_batch: int | None = None) -> DataFrame | None:
+    def events(self, before_batch: int | None = None) -> DataFrame:
         """Stored events, optionally only those stored by batches before ``before_batch``."""
         stored = read_parquet_if_exists(self.spark, self.path("events"))
-        if stored is not None and before_batch is not None:
+        if stored is None:
+            return self.spark.createDataFrame([], STORED_EVENT)
+        if before_batch is not None:
             stored = stored.where(F.col("batch_id") < before_batch)
         return stored
 
@@ -98,10 +106,7 @@ class EventStore:
         """
         marks = read_parquet_if_exists(self.spark, self.path("latest"))
         if marks is None:
-            stored = self.events(before_batch=before_batch)
-            if stored is None:
-                return None
-            row = stored.agg(F.max(F.unix_micros("event_time"))).first()
+            row = self.events(before_batch).agg(F.max(F.unix_micros("event_time"))).first()
         else:
             row = marks.where(F.col("batch_id") < before_batch).agg(F.max("max_event_us")).first()
         return None if row[0] is None else int(row[0])
@@ -117,22 +122,18 @@ class EventStore:
         first = batch.groupBy("event_id").agg(F.min(F.struct("received_at", *cols)).alias("_f"))
         first = first.select("event_id", "_f.*")
         first = clean_event_query(first).withColumn("event_day", event_day())
-        first = first.withColumn("user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
         first = first.persist()
-        stored = self.events(before_batch=batch_id)
         latest_us = self.latest_event_us(batch_id)
-        fresh = first
-        if stored is not None:
-            # Calendar days of one batch: a short list.
-            days = [r[0] for r in first.select("event_day").distinct().collect()]
-            prior = stored.where(F.col("event_day").isin(days)).select("event_day", "event_id")
-            fresh = first.join(prior, ["event_day", "event_id"], "left_anti")
+        # Calendar days of one batch: a short list.
+        days = [r[0] for r in first.select("event_day").distinct().collect()]
+        prior = self.events(before_batch=batch_id).where(F.col("event_day").isin(days)).select("event_day", "event_id")
+        fresh = first.join(prior, ["event_day", "event_id"], "left_anti")
         if latest_us is None:
             too_late = F.lit(False)
         else:
             too_late = F.unix_micros("event_time") < F.lit(latest_us - self.lateness_seconds * 1_000_000)
         new = fresh.withColumn("too_late", too_late)
-        new = new.select(*EVENT_COLUMNS, "query_text", "event_day", "user_bucket", "too_late").cache()
+        new = new.select(*EVENT_COLUMNS, "query_text", "event_day", "too_late").cache()
         pieces = file_pieces(new.count())
         path = f"{self.path('events')}/batch_id={batch_id}"
         by_partition(new, "event_day", pieces, "event_id").write.mode("overwrite").partitionBy("event_day").parquet(path)
@@ -164,11 +165,10 @@ def by_partition(df: DataFrame, partition: str, pieces: int, spread_by: str) ->
     return df.repartition(partition, F.pmod(F.xxhash64(spread_by), F.lit(pieces)))
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition: str, pieces: int = 1, spread_by: str | None = None) -> None:
-    if spread_by is not None:
-        df = by_partition(df, partition, pieces, spread_by)
+def _overwrite_partitions(df: DataFrame, path: str, partition: str, pieces: int, spread_by: str) -> None:
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition, pieces, spread_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -238,14 +238,13 @@ def hot_terms_by_hour(events: DataFrame, top: int = 5) -> DataFrame:
     return ranked.select("hour", F.col("rank").cast("int").alias("rank"), "term", "searches_estimate")
 
 
-# A derived table: its name, the partition column it is rewritten by, and how it is
-# computed from the stored events of the touched partitions.
-Derived = tuple[str, str, Callable[[DataFrame], DataFrame]]
-
-DERIVED: dict[str, Derived] = {
-    "hourly_keyword_counts": ("hourly_keyword_counts", "event_day", hourly_keyword_counts),
-    "distinct_users_per_keyword_day": ("distinct_users_per_keyword_day", "event_day", distinct_users_per_keyword_day),
-    "hot_terms_by_hour": ("hot_terms_by_hour", "event_day", hot_terms_by_hour),
+# Derived tables, partitioned by event day: how each is computed from the stored events of
+# whole days, the column that tells a row's day, and the one whose hash cuts a busy day
+# into pieces.
+DERIVED: dict[str, tuple[Callable[[DataFrame], DataFrame], str, str]] = {
+    "hourly_keyword_counts": (hourly_keyword_counts, "hour", "keyword_id"),
+    "distinct_users_per_keyword_day": (distinct_users_per_keyword_day, "day", "keyword_id"),
+    "hot_terms_by_hour": (hot_terms_by_hour, "hour", "term"),
 }
 
 
@@ -266,10 +265,9 @@ class SessionTable:
 
     The table is partitioned by the day a session ends. Affected sessions end no earlier
     than the envelope starts, and a new event is never more than the allowed lateness
-    behind the stream, so only the last few day partitions are read and rewritten. The
-    new contents of those partitions are first written to a folder of the batch, then
-    copied over the table with dynamic partition overwrite; a batch replayed after a
-    failure recomputes the same contents from the event store.
+    behind the stream, so only the last few day partitions are read and rewritten, a day
+    whose last session moved on to the next day included. Batch ``b`` makes version
+    ``b + 1`` of the table from the versions before it, also when it is replayed.
 
     While no session is stored yet (the first batch, or a table added to a running
     stream), the sessions are computed once from all stored events.
@@ -282,22 +280,18 @@ class SessionTable:
     def __init__(self, store: EventStore, gap_seconds: int = SESSION_GAP_SECONDS):
         self.store = store
         self.gap_seconds = gap_seconds
+        self.table = VersionedTable(store.spark, store.path("user_sessions"), SESSION, "end_day")
 
-    @property
-    def path(self) -> str:
-        return self.store.path("user_sessions")
-
-    def sessions(self) -> DataFrame | None:
-        return read_parquet_if_exists(self.store.spark, self.path)
+    def sessions(self) -> DataFrame:
+        return self.table.read()
 
     def refresh(self, new: DataFrame, batch_id: int) -> None:
-        stored = self.sessions()
-        if stored is None:
+        if self.table.version(batch_id) is None:
             # No session stored yet: every stored event is new to the table.
             recomputed = user_sessions(self.store.events(), self.gap_seconds)
-            contents = recomputed.withColumn("end_day", event_day("session_end"))
-            _overwrite_partitions(contents.repartition("end_day"), self.path, "end_day")
+            self.table.replace(recomputed.withColumn("end_day", event_day("session_end")), version=batch_id + 1)
             return
+        stored = self.table.read(upto=batch_id)
         gap = F.expr(f"INTERVAL {self.gap_seconds} SECONDS")
         fresh = new.where(~F.col("too_late"))
         envelope = fresh.groupBy("user_id").agg(
@@ -325,27 +319,15 @@ class SessionTable:
         events = join_bounded(events, window, "user_id").where(
             F.col("event_time").between(F.col("_from"), F.col("_to"))
         )
-        recomputed = user_sessions(events, self.gap_seconds).withColumn("end_day", event_day("session_end"))
+        recomputed = user_sessions(events, self.gap_seconds).withColumn("end_day", event_day("session_end")).persist()
         days = affected.select("end_day").unionByName(recomputed.select("end_day")).distinct()
         kept = stored.join(F.broadcast(days), "end_day", "left_semi").join(affected.select(*keys), keys, "left_anti")
         contents = kept.unionByName(recomputed.select(*kept.columns))
-        # The new contents read partitions of the table itself, so they are written to
-        # the batch's own folder before they replace those partitions.
-        staging = f"{self.store.path('user_sessions_staging')}/batch_id={batch_id}"
-        contents.repartition("end_day").write.mode("overwrite").partitionBy("end_day").parquet(staging)
-        _overwrite_partitions(self.store.spark.read.parquet(staging), self.path, "end_day")
-        for frame in (envelope, window, affected):
+        self.table.replace(contents, days, version=batch_id + 1)
+        for frame in (envelope, window, affected, recomputed):
             frame.unpersist()
 
 
-# The column whose hash cuts a busy partition value of each derived table into pieces.
-DERIVED_SPREAD = {
-    "hourly_keyword_counts": "keyword_id",
-    "distinct_users_per_keyword_day": "keyword_id",
-    "hot_terms_by_hour": "term",
-}
-
-
 class EventStream:
     """Runs the event stream into an ``EventStore`` and keeps derived tables current."""
 
@@ -358,40 +340,32 @@ class EventStream:
     ):
         self.store = EventStore(spark, state_dir)
         self.sessions = SessionTable(self.store) if "user_sessions" in derived else None
-        self.derived = [DERIVED[name] for name in derived if name != "user_sessions"]
+        self.derived = [name for name in derived if name != "user_sessions"]
         self.sinks = list(sinks)
 
-    def _refresh(self, touched: DataFrame) -> None:
-        stored = self.store.events()
-        for name, partition, compute in self.derived:
-            keys = touched.select(partition).distinct()
-            part = stored.join(F.broadcast(keys), partition, "left_semi")
-            pieces = file_pieces(part.count())
-            if partition == "event_day" and name in ("hourly_keyword_counts", "hot_terms_by_hour"):
-                result = compute(part).withColumn("event_day", event_day("hour"))
-            elif partition == "event_day":
-                result = compute(part).withColumn("event_day", F.col("day"))
-            else:
-                result = compute(part).withColumn(
-                    "user_bucket", F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-                )
-            _overwrite_partitions(result, self.store.path(name), partition, pieces, DERIVED_SPREAD[name])
+    def _refresh(self, days: DataFrame) -> None:
+        part = self.store.events().join(F.broadcast(days), "event_day", "left_semi")
+        pieces = file_pieces(part.count())
+        for name in self.derived:
+            compute, time, spread_by = DERIVED[name]
+            result = compute(part).withColumn("event_day", event_day(time) if time == "hour" else F.col(time))
+            _overwrite_partitions(result, self.store.path(name), "event_day", pieces, spread_by)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = self.store.ingest(batch, batch_id)
-        touched = new.select("event_day", "user_bucket").distinct().cache()
         n = new.count()
         late = new.where("too_late").select(*EVENT_COLUMNS)
         late.write.mode("overwrite").parquet(f"{self.store.path('too_late')}/batch_id={batch_id}")
         for sink in self.sinks:
             sink(new, batch_id)
-        if self.derived and touched.count() > 0:
-            self._refresh(touched)
+        days = new.where("NOT too_late").select("event_day").distinct().persist()
+        if self.derived and not days.isEmpty():
+            self._refresh(days)
         if self.sessions is not None:
             self.sessions.refresh(new, batch_id)
         log.info("event stream batch %s: %s new events", batch_id, n)
         new.unpersist()
-        touched.unpersist()
+        days.unpersist()
 
     def run(self, source: DataFrame) -> None:
         """Process every available file, then stop (resumable from the checkpoint)."""
@@ -407,8 +381,10 @@ class EventStream:
         if name == "events":
             return self.store.events().select(*EVENT_COLUMNS)
         if name == "too_late":
-            return self.store.spark.read.parquet(self.store.path("too_late")).select(*EVENT_COLUMNS)
-        df = self.store.spark.read.parquet(self.store.path(name))
-        if name == "distinct_users_per_keyword_day":
-            return df.drop("event_day")
-        return df.drop("event_day", "user_bucket", "end_day")
+            return self.store.events().where("too_late").select(*EVENT_COLUMNS)
+        if name == "user_sessions":
+            return SessionTable(self.store).sessions().drop("end_day")
+        stored = read_parquet_if_exists(self.store.spark, self.store.path(name))
+        if stored is None:  # no accepted event yet
+            return DERIVED[name][0](self.store.events())
+        return stored.drop("event_day")
