@@ -11,6 +11,7 @@ import glob
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from textlake.functions import lexicon
 from textlake.operators import features as FT
@@ -20,7 +21,7 @@ from textlake.plans.text import report_lines
 from textlake.session import checkpoint_root
 from textlake.sources import delimited as D
 from textlake.sources import tables as T
-from textlake.sources.lexicons import contraction_table, load_contraction_map, load_slang_map
+from textlake.sources.lexicons import contraction_table, load_contraction_map, load_slang_map, read_delimited_lexicon
 from textlake.sources.staging import IncrementalReportLoad
 
 
@@ -32,7 +33,7 @@ def local(path: str) -> str:
 def delivered(spark, tiny):
     """The small report table written as a tab-separated delivery with a header."""
     path = f"{checkpoint_root(spark)}/test-job/delivered"
-    D.write_delimited(T.query_reports(spark, tiny), path, sep="\t", exact=True)
+    D.write_delimited(T.query_reports(spark, tiny), path, sep="\t")
     return path
 
 
@@ -110,3 +111,40 @@ def test_join_lookup_equals_literal_map(spark, request, which):
     got = {(r.line_id, r.loaded_at): r.query for r in joined.collect()}
     assert got == expected
     assert sum(1 for k, v in expected.items() if v is not None) > 0
+
+
+def test_columns_are_found_by_the_header(spark, tiny, delivered, tmp_path):
+    renamed = T.query_reports(spark, tiny).select(
+        F.col("keyword").alias("matched"), F.col("query").alias("search"), "clicks", "category", *T.REPORT_KEY
+    )
+    D.write_delimited(renamed, f"{tmp_path}/in", sep=";")
+    (tmp_path / "contractions.csv").write_text("original,replacement\ncan't,cannot\n")
+    (tmp_path / "slang.csv").write_text("Slang`Meaning\nbrb,be right back\n")
+    lists = {
+        "contractions": read_delimited_lexicon(spark, f"{tmp_path}/contractions.csv", ",", "original", "replacement"),
+        "slang": read_delimited_lexicon(spark, f"{tmp_path}/slang.csv", "`", "Slang", "Meaning"),
+    }
+    results = []
+    for path, sep, names in ((delivered, "\t", ("query", "keyword")), (f"{tmp_path}/in", ";", ("search", "matched"))):
+        out = f"{tmp_path}/out-{names[0]}"
+        job.run_search_term_job(spark, path, sep, *names, "category", out, single_file=True, **lists)
+        assert len(glob.glob(f"{out}/part-*")) == 1
+        rows = D.read_written(spark, out, job.OUTPUT_SCHEMA).select(*T.REPORT_KEY, "query", "keyword", "category")
+        results.append(sorted(rows.collect(), key=str))
+    assert results[0] == results[1] and results[0]
+    with pytest.raises(ValueError, match="no column .*, query, .*names matched"):
+        D.read_delimited(spark, f"{tmp_path}/in", T.REPORT_SCHEMA, sep=";")
+
+
+def test_rows_that_do_not_parse_are_kept_apart(spark, tmp_path):
+    # Made up for the test: the second row's number is none.
+    (tmp_path / "in.csv").write_text("text,n\ngood,1\nbad,x\n")
+    read = D.read_delimited(spark, f"{tmp_path}/in.csv", StructType.fromDDL("n long, text string"), sep=",")
+    assert [tuple(r) for r in read.rows.collect()] == [(1, "good")]
+    assert read.rejected_count() == 1
+
+
+def test_exported_texts_lose_edge_spaces_only(spark, odd):
+    got = {(r.line_id, r.loaded_at): (r.query, r.keyword) for r in job.export_scores_tsv(spark, odd).collect()}
+    lines = report_lines(spark, odd, "query", "keyword").where("query is not null and keyword is not null").collect()
+    assert got == {(r.line_id, r.loaded_at): (r.query.strip(" ") or None, r.keyword.strip(" ") or None) for r in lines}

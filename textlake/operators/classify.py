@@ -33,6 +33,7 @@ VOCABULARY_SIZE = 262_144
 TFIDF_FEATURES = 262_144
 MAX_ITERATIONS = 30
 REGULARISATION = 0.001
+ROWS_PER_PARTITION = 1_000_000
 
 
 def index_labels(df: DataFrame, category: str = "category") -> DataFrame:
@@ -118,12 +119,14 @@ def train(
     """Fit the pipeline on ``train_rows`` (which must carry ``label``, non-null).
 
     Only tokens and labels are kept, spread round robin over one partition per core of
-    the cluster and persisted: every optimiser round is one task per partition, so a
-    training set that arrives in a few large partitions (or very many small ones) would
-    leave cores idle or pay scheduling cost in each of the rounds.
+    the cluster, or more where a partition would exceed ``ROWS_PER_PARTITION``, and
+    persisted: every optimiser round is one task per partition, so a training set that
+    arrives in a few large partitions (or very many small ones) would leave cores idle or
+    pay scheduling cost in each of the rounds.
     """
     data = train_rows.withColumn("_tokens", tokens(query)).select("_tokens", "label")
-    data = data.repartition(data.sparkSession.sparkContext.defaultParallelism)
+    rows = labels.agg(F.sum("rows")).first()[0] or 0
+    data = data.repartition(max(data.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = Pipeline(stages=_stages(features, model, seed)).fit(data)
     data.unpersist()

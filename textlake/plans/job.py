@@ -22,6 +22,7 @@ Two step orders exist:
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -130,20 +131,32 @@ def run_search_term_job(
     keyword: str,
     category: str,
     output_path: str,
-    lexicon_folder: str,
+    lexicon_folder: str | None = None,
     order: str = "normalize_first",
     input_format: str = "csv",
+    contractions: DataFrame | None = None,
+    slang: DataFrame | None = None,
+    single_file: bool = False,
 ) -> JobResult:
     """Run the whole job and write ``output_path`` (tab-separated, with a header).
 
-    The input is read with the declared report schema: delimited text (``csv``, with
-    ``sep``) or parquet. ``query``, ``keyword`` and ``category`` name the role columns;
-    ``line_id`` and ``loaded_at`` identify a row. ``lexicon_folder`` holds the
-    contraction and slang lists. The output folder is replaced as a whole.
+    The input is delimited text (``csv``, with ``sep`` and a header) or parquet. ``query``,
+    ``keyword`` and ``category`` name the role columns; ``line_id`` and ``loaded_at`` identify
+    a row; other columns are not read. The contraction and slang lists come from
+    ``lexicon_folder``, or from ``contractions`` and ``slang``: tables of a key and a value
+    column, such as ``read_delimited_lexicon`` gives. The output folder is replaced as a
+    whole; ``single_file`` gathers it into one file, which one task then writes.
     """
+    started = time.monotonic()
     checkpoint_root(spark)
+    lists = [
+        load(spark, lexicon_folder) if table is None else lexicon.collect_lookup(table, *table.columns)
+        for table, load in ((contractions, load_contraction_map), (slang, load_slang_map))
+    ]
     if input_format == "csv":
-        read = D.read_delimited(spark, input_path, TB.REPORT_SCHEMA, sep=sep)
+        roles = [T.StructField(name, T.StringType()) for name in dict.fromkeys((query, keyword, category))]
+        schema = T.StructType([*(TB.REPORT_SCHEMA[name] for name in TB.REPORT_KEY), *roles])
+        read = D.read_delimited(spark, input_path, schema, sep=sep)
         raw, rows_rejected = read.rows, read.rejected_count()
         if rows_rejected:
             log.warning("search-term job: %s rows of %s did not parse and are left out", rows_rejected, input_path)
@@ -159,15 +172,18 @@ def run_search_term_job(
         F.col(keyword).alias("keyword"),
     ).observe(counter, F.count(F.lit(1)).alias("rows"))
     work = work_dir(spark, "search_term_job", input_path, output_path, order)
-    prepared = prepare(rows, load_contraction_map(spark, lexicon_folder), load_slang_map(spark, lexicon_folder), order)
+    prepared = prepare(rows, *lists, order)
     prepared = spread(materialize(prepared, work + "/prepared")).persist(StorageLevel.MEMORY_AND_DISK)
     rows_read = int(counter.get["rows"])
     log.info("search-term job: %s rows read", rows_read)
+    training = time.monotonic()
     out, accuracy = score(prepared)
+    log.info("search-term job: classifier trained in %.1f s", time.monotonic() - training)
     acc = accuracy.first()
     log.info("search-term job: hold-out accuracy %s on %s rows", acc["accuracy"], acc["test_rows"])
-    D.write_delimited(out, output_path, sep="\t", exact=True)
+    D.write_delimited(out, output_path, sep="\t", single_file=single_file)
     prepared.unpersist()
+    log.info("search-term job: done in %.1f s", time.monotonic() - started)
     return JobResult(output_path, rows_read, int(acc["test_rows"]), acc["accuracy"], rows_rejected)
 
 
@@ -201,19 +217,18 @@ def score_search_terms_clean_first(spark: SparkSession, folder: str) -> DataFram
 def export_scores_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Scored report lines written as one tab-separated folder, read back.
 
-    Uses the plain CSV writer, so text values lose edge spaces and empty text reads back
-    as null.
+    Text values lose leading and trailing spaces, and a text that is empty then becomes null.
     """
     lines = R.distinct_by_key(
         TB.query_reports(spark, folder).select(*TB.REPORT_KEY, "category", "query", "keyword")
     ).where(F.col("query").isNotNull() & F.col("keyword").isNotNull())
     scored = FT.column_similarity(lines, "query", "keyword").select(
-        *TB.REPORT_KEY, "similarity", "category", "query", "keyword"
+        *TB.REPORT_KEY, "similarity", *[F.nullif(F.trim(c), F.lit("")).alias(c) for c in ("category", "query", "keyword")]
     )
     out = work_dir(spark, "export_scores_tsv", folder) + "/output"
-    D.write_delimited(scored, out, sep="\t", exact=False)
+    D.write_delimited(scored, out, sep="\t")
     schema = T.StructType([f for f in OUTPUT_SCHEMA.fields if f.name not in ("label", "prediction")])
-    return D.read_written(spark, out, schema, exact=False)
+    return D.read_written(spark, out, schema)
 
 
 def load_report_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,13 @@
 """Delimited text in and out.
 
-Reading uses a declared schema (no inference pass). Rows that do not fit it are kept
-apart in a corrupt-record column, counted and returned separately, never dropped in
-silence. Writing produces a folder of part files with a header line; Spark's commit
-protocol makes the files visible only when the job commits, and ``overwrite`` replaces
-the folder as a whole.
-
-Two writing styles are offered:
-
-* ``exact=True``: text keeps its edge spaces and the empty text stays distinct from
-  null (the empty text is written as ``""``, null as ``\\N``), so the folder reads back
-  to the same values.
-* ``exact=False``: the default CSV behaviour, where values lose edge spaces and the
-  empty text reads back as null.
+Columns are found by the file's header, whatever their order; the types come from a declared
+schema (no inference pass). Rows that do not fit it are kept apart in a corrupt-record
+column, counted and returned separately, never dropped in silence. Writing produces a folder
+of part files with a header line; Spark's commit protocol makes the files visible only when
+the job commits, and ``overwrite`` replaces the folder as a whole.
+
+Text keeps its edge spaces, and the empty text stays distinct from null (the empty text is
+written as ``""``, null as ``\\N``), so a folder reads back to the same values.
 """
 
 from __future__ import annotations
@@ -20,6 +15,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,48 +39,47 @@ class DelimitedRead:
         return self.rejected.count()
 
 
-def _options(sep: str, exact: bool) -> dict[str, str]:
-    opts = {
+def _options(sep: str) -> dict[str, str]:
+    return {
         "sep": sep,
         "header": "true",
         "quote": '"',
         "escape": '"',
         "timestampFormat": TIMESTAMP_FORMAT,
         "dateFormat": DATE_FORMAT,
-    }
-    if exact:
-        opts["ignoreLeadingWhiteSpace"] = "false"
-        opts["ignoreTrailingWhiteSpace"] = "false"
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         # Null is written as the conventional \N marker, so an empty text (written as
         # "") reads back as the empty text rather than as null.
-        opts["nullValue"] = NULL_MARKER
-    return opts
+        "nullValue": NULL_MARKER,
+    }
 
 
 def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    sep: str = "\t",
-    exact: bool = True,
-    multiline: bool = True,
+    spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", multiline: bool = True
 ) -> DelimitedRead:
-    """Read delimited files with a header into ``schema``.
+    """Read the columns of ``schema`` from delimited files, by the names in their header.
 
-    ``multiline`` allows quoted values that hold line breaks; each file is then parsed
-    by one task, so deliveries should come as many files rather than one huge one.
+    Other columns are ignored; a missing one raises ``ValueError``. All files of ``path``
+    must share one header, else the read fails. ``multiline`` allows quoted values that hold
+    line breaks; each file is then parsed by one task, so deliveries should come as many
+    files rather than one huge one.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    reader = spark.read.schema(with_corrupt).options(**_options(sep, exact))
-    reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-    reader = reader.option("multiLine", "true" if multiline else "false").option("recursiveFileLookup", "true")
-    raw = reader.csv(path).cache()
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
-    return DelimitedRead(good, bad)
-
-
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", exact: bool = True, single_file: bool = False) -> None:
+    reader = spark.read.options(**_options(sep)).option("recursiveFileLookup", "true").option("multiLine", multiline)
+    header = reader.csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(header) or 'none'}")
+    fields = [schema[name] if name in schema.names else T.StructField(name, T.StringType()) for name in header]
+    reader = reader.schema(T.StructType([*fields, T.StructField(CORRUPT, T.StringType())])).option("enforceSchema", "false")
+    raw = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+    # One parse serves both sides; only the columns asked for are kept.
+    parsed = raw.select(*schema.names, CORRUPT).persist(StorageLevel.DISK_ONLY)
+    good = parsed.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return DelimitedRead(good, parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False) -> None:
     """Write ``df`` as delimited text with a header, replacing ``path``.
 
     ``single_file`` gathers the output into one part file (one final task); by default
@@ -92,12 +87,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", exact: bool = Tru
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_options(sep, exact)).csv(path)
+    df.write.mode("overwrite").options(**_options(sep)).csv(path)
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t", exact: bool = True) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read back a folder written by ``write_delimited`` with the same settings."""
-    read = read_delimited(spark, path, schema, sep=sep, exact=exact)
+    read = read_delimited(spark, path, schema, sep=sep)
     n = read.rejected_count()
     if n:
         log.warning("%s rows of %s did not parse", n, path)
