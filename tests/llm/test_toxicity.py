@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import random
 
 import pytest
@@ -47,3 +48,22 @@ def test_without_labels_nothing_is_toxic(spark):
     none = train_toxicity(spark.createDataFrame([("x y z", 0)], "text string, toxic int"))
     assert score_toxicity(spark.createDataFrame([("x",)], "text string"), none).first().toxicity < 0.5
     assert score_toxicity(spark.createDataFrame([], "text string"), none).count() == 0
+
+
+def test_few_toxic_texts_are_enough(spark):
+    rng = random.Random(2)
+    rows = [(t, 0) for t in sentences(60, rng, False)]
+    rows += [(f"{t} {INSULTS[i % 3]}", 1) for i, t in enumerate(sentences(12, rng, False))]
+    few = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    clean, toxic = sentences(300, rng, False), [f"{t} nitwit" for t in sentences(20, rng, False)]
+    scored = score_toxicity(spark.createDataFrame([(t,) for t in clean + toxic], "text string"), few).collect()
+    rejected = [r.toxicity >= 0.5 for r in scored]
+    assert all(rejected[300:]) and sum(rejected[:300]) <= 3
+
+
+def test_labels_that_teach_nothing_are_reported(spark, caplog):
+    rows = [("sun moon", 0), ("star sky", 0), ("rain wind", 1)]
+    with caplog.at_level(logging.WARNING, "textlake"):
+        none = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "no toxicity model" in caplog.text
+    assert score_toxicity(spark.createDataFrame([("rain",)], "text string"), none).first().toxicity < 0.5

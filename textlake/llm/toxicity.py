@@ -18,6 +18,7 @@ word. Null and empty texts score like texts without any suspicious word.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from pyspark.sql import types as T
 
 from textlake.llm.stored import stored
 
+log = logging.getLogger("textlake")
+
 SPACES = b" \t\n\x0b\f\r"
 GAP_WEIGHT = 0.7
 # Places of a sequence's later letters after its first one: at most one letter skipped, or
@@ -38,6 +41,8 @@ SEQUENCES = 32**4
 NO_WORD = -5.0
 IGNORED = 255
 BLOCK_BYTES = 4_000_000
+# Toxic texts that must hold a word before it can count as toxic, where there are plenty.
+ENOUGH_TEXTS = 6
 
 
 def _letter_codes() -> np.ndarray:
@@ -185,14 +190,22 @@ def _fit_line(worst: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return w[0] / spread, w[1] - w[0] * mean / spread
 
 
+def least_texts(toxic: int) -> int:
+    """How many of ``toxic`` different toxic texts must hold a word before it can count as
+    toxic. The more texts there are, the more words several of them share by chance."""
+    return min(ENOUGH_TEXTS, max(3, (toxic - 1).bit_length()))
+
+
 def train_toxicity(labelled: DataFrame, max_words: int = 50_000, max_texts: int = 5_000) -> ToxicityModel:
     """Learn from columns ``text`` and ``toxic`` (0 or 1).
 
     The driver gets at most ``max_words`` words with their counts, and one number for each
-    of at most ``max_texts`` texts.
+    of at most ``max_texts`` texts. Where no word tells toxic texts from clean ones, the
+    model calls nothing toxic, and a warning is logged.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    total = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    different = F.count_distinct(F.when(F.col("toxic") == 1, F.xxhash64("text")))
+    total = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic")), different).first()
     none = ToxicityModel(np.zeros(SEQUENCES, np.float32), 0.0, -1.0)
     if not total[0] or not total[1]:
         return none
@@ -203,7 +216,10 @@ def train_toxicity(labelled: DataFrame, max_words: int = 50_000, max_texts: int
     counts = stored(counts, "toxicity-words")
     # Copies of one toxic text share all their rare words. So each text has one vote, split
     # among its candidate words in favour of those that many toxic texts hold.
-    candidates = counts.where("toxic >= 6 and lift > 4").orderBy(F.desc("toxic"), "word").limit(max_words)
+    least = least_texts(total[2])
+    # A word in few toxic texts may be there by chance if clean texts hold it too.
+    sure = F.lit(least == ENOUGH_TEXTS) | (F.col("clean") == 0) | (F.col("lift") > 8)
+    candidates = counts.where((F.col("toxic") >= least) & (F.col("lift") > 4) & sure).orderBy(F.desc("toxic"), "word").limit(max_words)
     candidates = candidates.select("word", (F.col("toxic") * F.col("toxic")).alias("weight"))
     votes = held.where("toxic = 1").join(F.broadcast(candidates), "word").groupBy("copy")
     votes = votes.agg(F.collect_list(F.struct("word", "weight")).alias("words"), F.sum("weight").alias("all"))
@@ -211,8 +227,14 @@ def train_toxicity(labelled: DataFrame, max_words: int = 50_000, max_texts: int
     telling = [r.word for r in votes.where(F.col("votes") >= max(0.6, 0.0015 * total[0])).orderBy(F.desc("votes"), "word").limit(400).collect()]
     plain = [r.word for r in counts.where("clean >= 1 and lift < 3").orderBy(F.xxhash64("word"), "word").limit(max_words).collect()]
     if not telling or not plain:
+        log.warning("no toxicity model: no word tells the %d toxic texts from the %d clean ones", total[0], total[1])
         return none
     model = train_word_machine(telling, plain)
+    if least < ENOUGH_TEXTS:
+        # Few labels leave many insults unknown. Toxic texts with only such words look clean
+        # and would draw the line down among clean texts.
+        known = held.where((F.col("toxic") == 1) & F.col("word").isin(telling)).select("copy").distinct()
+        labelled = labelled.where((F.col("toxic") == 0) | F.xxhash64("text").isin([r.copy for r in known.collect()]))
     worst = labelled.select("toxic", F.xxhash64("text").alias("order"), text_scorer(lambda: model, raw=True)("text").alias("worst"))
     worst = worst.orderBy("order").limit(max_texts).select("toxic", "worst")
     toxic, values = np.array(worst.collect(), float).T
