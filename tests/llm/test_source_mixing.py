@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from textlake.llm.source_mixing import mix_documents
+from textlake.llm.source_mixing import fit_rates, mix_documents
 
 VOCABULARY = {"a": "sun moon star sky cloud rain wind".split(), "b": "loan bank rate bond fund cash debt".split()}
 
@@ -37,3 +39,30 @@ def test_empty_documents_and_missing_labels(spark):
     assert mix_documents(empty, labelled, {"a": 1.0}).count() == 0
     with pytest.raises(ValueError):
         mix_documents(empty, labelled, {"b": 1.0})
+
+
+def shares(weighted, targets):
+    rated = weighted.withColumn("rate", fit_rates(weighted, targets))
+    tokens = [F.sum(F.col("n_tokens") * F.col("rate") * F.col("p")[d]) / F.sum("n_tokens") for d in range(len(targets))]
+    return list(rated.agg(*tokens).first())
+
+
+def test_targets_are_met_when_one_domain_has_nearly_all_documents(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(3000):
+        others = [rng.random() * 0.047 for _ in range(3)]
+        p = [1 - sum(others), *others]
+        if i % 170 == 0:
+            d = 1 + i // 170 % 3
+            p[0], p[d] = p[d], p[0]
+        rows.append((rng.randint(20, 800), p))
+    weighted = spark.createDataFrame(rows, "n_tokens long, p array<double>").cache()
+    assert shares(weighted, [0.55, 0.15, 0.15, 0.15]) == pytest.approx([0.55, 0.15, 0.15, 0.15], abs=0.0002)
+
+
+def test_targets_out_of_reach_are_reported(spark, caplog):
+    weighted = spark.createDataFrame([(10, [0.7, 0.3])] * 5, "n_tokens long, p array<double>")
+    with caplog.at_level(logging.WARNING, "textlake"):
+        got = shares(weighted, [0.2, 0.8])
+    assert "off its target" in caplog.text and got[0] / got[1] == pytest.approx(7 / 3)

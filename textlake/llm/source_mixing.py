@@ -14,6 +14,7 @@ without labelled rows can't be met; they are left out and the others scaled up t
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from textlake.llm.stored import stored
 
+log = logging.getLogger("textlake")
+
 SPACES = " \t\n\x0b\f\r"
 BUCKETS = 2048
 # Words of one text depend on each other; together they count as at most this many.
@@ -76,11 +79,13 @@ def domain_posteriors(text: Column, shares: dict[str, float], logs: dict[str, li
     return F.transform(scored, softmax)[0]
 
 
-def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 40, tolerance: float = 1e-4) -> Column:
+def fit_rates(weighted: DataFrame, targets: list[float], tolerance: float = 1e-4, least_gain: float = 1e-3) -> Column:
     """The rate of each row of ``weighted`` (``n_tokens`` and ``p``), as an expression.
 
     Minimises the squared distance between expected and target tokens of each domain,
     starting from a rate of one, until every domain is within ``tolerance`` of all tokens.
+    Targets that can't be met end the fit once a step lowers the distance by less than its
+    ``least_gain``; the distance left is logged.
     """
     k = range(len(targets))
     p = [F.get("p", F.lit(d)) for d in k]
@@ -92,24 +97,47 @@ def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 40, tolera
     scale = [max(gram[d][d], 1e-9 * total) for d in k]
     # No eigenvalue of the scaled product exceeds its largest row sum.
     step = 1 / max(sum(gram[a][b] / math.sqrt(scale[a] * scale[b]) for b in k) for a in k)
-    residuals: list[list[float]] = []
-
-    def rate() -> Column:
-        if not residuals:
-            return F.lit(1.0)
-        moves = F.transform(
-            F.sequence(F.lit(0), F.lit(len(residuals) - 1)),
-            lambda i: sum((p[d] * F.get(_numbers([r[d] for r in residuals]), i) for d in k), F.lit(0.0)),
+    moves: list[list[float]] = []
+    momentum: list[float] = []
+
+    def reached() -> Column:
+        """The rate ``x`` after all moves, and the point ``ahead`` that the next one starts from."""
+        start = F.struct(F.lit(1.0).alias("x"), F.lit(1.0).alias("ahead"))
+        if not moves:
+            return start
+        taken = F.transform(
+            F.sequence(F.lit(0), F.lit(len(moves) - 1)),
+            lambda i: F.struct(
+                sum((p[d] * F.get(_numbers([m[d] for m in moves]), i) for d in k), F.lit(0.0)).alias("by"),
+                F.get(_numbers(momentum), i).alias("momentum"),
+            ),
         )
-        return F.aggregate(moves, F.lit(1.0), lambda x, move: F.greatest(F.lit(0.0), x - move))
 
-    for _ in range(steps):
-        sums = weighted.select("n_tokens", "p", rate().alias("x")).agg(*[F.sum(F.col("n_tokens") * F.col("x") * p[d]) for d in k]).first()
-        off = [sums[d] - targets[d] * total for d in k]
+        def follow(at: Column, move: Column) -> Column:
+            x = F.greatest(F.lit(0.0), at["ahead"] - move["by"])
+            return F.struct(x.alias("x"), (x + move["momentum"] * (x - at["x"])).alias("ahead"))
+
+        return F.aggregate(taken, start, follow)
+
+    before, run = math.inf, 0
+    while True:
+        at = weighted.select("n_tokens", "p", reached().alias("at"))
+        sums = at.agg(*[F.sum(F.col("n_tokens") * F.col(f"at.{point}") * p[d]) for point in ("x", "ahead") for d in k]).first()
+        off, ahead = ([sums[start + d] - targets[d] * total for d in k] for start in (0, len(targets)))
         if max(map(abs, off)) <= tolerance * total:
             break
-        residuals.append([step * off[d] / scale[d] for d in k])
-    return rate()
+        distance = sum(off[d] ** 2 / scale[d] for d in k)
+        if distance <= before * (1 - least_gain):
+            run += 1
+        elif run:  # the momentum led astray: go on from the rate itself
+            run, ahead, momentum[-1] = 0, off, 0.0
+        else:
+            log.warning("mixing: after %d steps a domain is still off its target by %.2g of all tokens", len(moves), max(map(abs, off)) / total)
+            break
+        before = distance
+        moves.append([step * ahead[d] / scale[d] for d in k])
+        momentum.append(run / (run + 3))
+    return reached()["x"]
 
 
 def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id") -> DataFrame:
