@@ -159,3 +159,12 @@ def folded(leaf: Column, path: Column) -> Column:
 def path_digest(path: Column) -> Column:
     """One digest over all siblings of a proof, to compare proofs by."""
     return F.sha2(F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), ""), 256)
+
+
+def verify_rows(rows: DataFrame, tree: str, order: list[str], leaf: str = "leaf", received: str = "received") -> DataFrame:
+    """``rows`` with their proofs in the manifest of column ``leaf``, and whether the digest
+    ``received`` later still leads to its root."""
+    proofs = prove(build_manifest(rows, tree, order, leaf))
+    kept = [F.col(f"`{c}`") for c in rows.columns]
+    proofs = proofs.select(*kept, "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded(F.col(received), F.col("path")).alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
