@@ -14,6 +14,7 @@ TABLES = [
     "keyword_changes",
     "search_events",
     "landing_pages",
+    "campaign_markets",
     "contractions",
     "slang_terms",
 ]

@@ -60,7 +60,7 @@ def preprocess_steps(short_words: int = SHORT_WORD_LENGTH) -> list[Step]:
     ]
 
 
-def clean_steps(
+def clean_chain(
     contractions: dict[str, str],
     slang: dict[str, str],
     characters: Sequence[str] = CLEAN_CHARACTERS,
@@ -68,22 +68,26 @@ def clean_steps(
     phrases: Sequence[str] = CLEAN_PHRASES,
     html_tokens: Sequence[str] = CLEAN_HTML_TOKENS,
     url_mode: str = "OFF",
-) -> list[Step]:
+) -> dict[str, list[Step]]:
+    """The ten cleaners of the chain by name, in their order."""
+    return {
+        "expand_contractions": [lexicon.resolve_ambiguous_contractions, lambda c: lexicon.replace_words(c, contractions)],
+        "split_camel_case": [tx.split_camel_case],
+        "remove_characters": [lambda c: tx.remove_characters(c, characters)],
+        "blank_listed_words": [lambda c: tx.blank_words(c, word_list)],
+        "remove_non_ascii": [tx.remove_non_ascii],
+        "remove_phrases": [lambda c: tx.remove_phrases(c, phrases)],
+        "strip_html": [lambda c: tx.strip_html(c, html_tokens)],
+        "strip_edge_quotes": [tx.strip_edge_quotes],
+        "expand_slang": [lambda c: lexicon.replace_words(c, slang)],
+        "remove_urls": [lambda c: tx.url_mode(c, url_mode)],
+    }
+
+
+def clean_steps(contractions: dict[str, str], slang: dict[str, str], **parameters) -> list[Step]:
     """The cleaning chain: contractions, camel case, characters, words, non-ASCII,
-    phrases, HTML, edge quotes, slang, addresses."""
-    return [
-        lexicon.resolve_ambiguous_contractions,
-        lambda c: lexicon.replace_words(c, contractions),
-        tx.split_camel_case,
-        lambda c: tx.remove_characters(c, characters),
-        lambda c: tx.blank_words(c, word_list),
-        tx.remove_non_ascii,
-        lambda c: tx.remove_phrases(c, phrases),
-        lambda c: tx.strip_html(c, html_tokens),
-        tx.strip_edge_quotes,
-        lambda c: lexicon.replace_words(c, slang),
-        lambda c: tx.url_mode(c, url_mode),
-    ]
+    phrases, HTML, edge quotes, slang, addresses. ``parameters`` are those of ``clean_chain``."""
+    return [step for steps in clean_chain(contractions, slang, **parameters).values() for step in steps]
 
 
 def report_lines(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -220,6 +224,33 @@ def clean_report_queries(spark: SparkSession, folder: str) -> DataFrame:
     return apply_steps(report_lines(spark, folder, "query"), "query", steps)
 
 
+def cleaning_step_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cleaner, the report lines whose query it changes: after normalisation, as the job
+    runs by default, and on the stored query with HTML and addresses first.
+
+    Only a changed sequence of words counts, not lost or doubled spaces. Both orders are
+    run side by side on each row, and a line's rows are combined before lines are counted.
+    """
+    chain = clean_chain(load_contraction_map(spark, folder), load_slang_map(spark, folder))
+    raw_first = ["strip_html", "remove_urls"]
+    orders = {"default_lines": [*chain], "clean_first_lines": [*raw_first, *(name for name in chain if name not in raw_first)]}
+    rows = drop_nulls(report_lines(spark, folder, "query", "keyword"), ["query", "keyword"])
+    rows = rows.select("line_id", F.col("query").alias("default_lines"), F.col("query").alias("clean_first_lines"))
+    rows = apply_steps(rows, "default_lines", preprocess_steps())
+    words = lambda text: F.trim(F.regexp_replace(text, r"\s+", " "))
+    flags = []
+    for order, names in orders.items():
+        for name in names:
+            flag = f"{order}_{name}"
+            rows = apply_steps(rows.withColumn(flag, F.col(order)), order, chain[name])
+            rows = rows.withColumn(flag, (words(F.col(flag)) != words(F.col(order))).cast("long"))
+            flags.append(flag)
+    lines = rows.groupBy("line_id").agg(*(F.max(flag).alias(flag) for flag in flags))
+    totals = lines.agg(*(F.coalesce(F.sum(flag), F.lit(0)).alias(flag) for flag in flags))
+    effects = [F.struct(F.lit(name).alias("step"), *(F.col(f"{order}_{name}").alias(order) for order in orders)) for name in chain]
+    return totals.select(F.inline(F.array(*effects)))
+
+
 def lexicon_word_usage(spark: SparkSession, folder: str) -> DataFrame:
     """How often each contraction and slang entry occurs as a word of a report query.
 

@@ -104,6 +104,10 @@ def landing_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_pages")
 
 
+def campaign_markets(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "campaign_markets")
+
+
 def contractions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "contractions")
 
