@@ -7,7 +7,8 @@ chain ends. Smallest neighbours are found by aggregation with map-side combining
 with very many neighbours costs one partial row per task.
 
 Every round's edges are written to the shared checkpoint folder and read back, so plans stay
-short and a lost executor costs only its own tasks.
+short and a lost executor costs only its own tasks. A round's edges are removed once the next
+ones are written.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlake.session import materialize, work_dir
+from textlake.session import discard, materialize, work_dir
 
 log = logging.getLogger("textlake")
 
@@ -51,6 +52,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while (now := edges.agg(*content).first()) != state:
         state, round_no = now, round_no + 1
         edges = materialize(_small_star(_large_star(edges)), f"{folder}/{round_no}")
+        if round_no > 1:  # the first ones name all nodes
+            discard(spark, f"{folder}/{round_no - 1}")
         log.info("components round %s: %s edges", round_no, now[0])
     everyone = nodes.select("a").union(nodes.select("b")).distinct()
     return everyone.join(edges, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
