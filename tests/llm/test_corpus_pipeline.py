@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -43,7 +44,37 @@ def test_each_stage_catches_its_cases_and_keeps_the_rest(spark, folder):
     assert "[assign] x" in masked.text and masked.n_chars == len(masked.text)
 
 
-def test_run_rates_every_document_left(spark, folder):
-    rates = corpus_pipeline.run(spark, folder).collect()
-    assert {r.doc_id for r in rates} == {*range(200), 303, 304, 305}
-    assert all(r.rate >= 0 for r in rates)
+def test_run_returns_the_texts_that_are_left_with_their_rates(spark, folder):
+    root = Path(work_dir(spark, "any").removeprefix("file:")).parent
+    tables = lambda: {str(p.parent) for p in root.rglob("_SUCCESS")}
+    before = tables()
+    result = corpus_pipeline.run(spark, folder)
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "rate", "copies"]
+    rows = {r.doc_id: r for r in result.collect()}
+    assert rows.keys() == {*range(200), 303, 304, 305}
+    assert all(r.rate >= 0 for r in rows.values())
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert all(r.text == texts[i] for i, r in rows.items() if i != 303)
+    left = tables() - before  # the result's texts, and what finding groups keeps of its links
+    assert len([p for p in left if "/pipeline-" in p]) == 1 and len([p for p in left if "components" not in p]) == 1
+
+
+def made_tables(spark, documents) -> str:
+    path = f"{work_dir(spark, 'pipeline-test')}/{uuid.uuid4().hex}"
+    documents.write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    return path
+
+
+def test_odd_tables_go_through(spark):
+    schema = f"{DOCUMENTS}, `a.b` string, toxicity int, _toxicity int, rate int"
+    text = "one row that was delivered twice and must stay once " * 2
+    rows = [(1, text, "en", "s", 104, "x", 5, 6, 7)] * 2 + [(None, None, None, None, None, None, None, None, None), (2, "", "de", "s", 0, "y", 1, 2, 3)]
+    documents = spark.createDataFrame(rows, schema)
+    result = corpus_pipeline.run(spark, made_tables(spark, documents))
+    assert result.columns == [*documents.columns, "rate_", "copies"]
+    got = [tuple(r) for r in result.collect()]
+    assert len(got) == 3 and {r[0] for r in got} == {1, 2, None}
+    assert rows[0] in [r[:9] for r in got]
+    assert corpus_pipeline.run(spark, made_tables(spark, documents.limit(0))).count() == 0

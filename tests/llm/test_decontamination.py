@@ -34,12 +34,19 @@ def test_edited_items_are_found_and_others_are_not(spark):
     texts = [None, "", ITEM, f"{noise(40)} {edited} {noise(900)}", f"{noise(30)} {half} {noise(30)}", noise(20000), "Yes!", "yesterday"]
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
     items = [(1, ITEM), (1, ITEM), (1, "yes"), (2, None), (3, " .\n"), (None, "yesterday")]
-    found = d.find_benchmark_items(documents, spark.createDataFrame(items, "item_id long, text string"))
+    found = d.find_benchmark_items(documents, spark.createDataFrame(items, "item_id long, text string"), min_words=1)
     assert {tuple(r) for r in found.collect()} == {(2, 1, 0), (3, 1, 2), (6, 1, 0)}
-    kept = d.remove_contaminated(documents, spark.createDataFrame(items, "item_id long, text string"))
+    kept = d.remove_contaminated(documents, spark.createDataFrame(items, "item_id long, text string"), min_words=1)
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {0, 1, 4, 5, 7}
 
 
+def test_an_item_of_a_few_words_removes_nothing(spark):
+    documents = spark.createDataFrame([(1, "Yes, of course!", 1), (2, ITEM, 2)], "doc_id long, text string, `a.b` int")
+    items = spark.createDataFrame([(1, "yes"), (2, ITEM)], "item_id long, text string")
+    kept = d.remove_contaminated(documents, items)
+    assert [tuple(r) for r in kept.collect()] == [(1, "Yes, of course!", 1)]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     nothing = spark.createDataFrame([], "item_id long, text string")

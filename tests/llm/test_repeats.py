@@ -86,3 +86,11 @@ def test_missing_ids_and_empty_tables(spark, remove):
         got[r.doc_id].append(r.n_removed)
     assert got == {None: [0, 0], 1: [0]}
     assert remove(rows.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
+def test_a_row_that_comes_twice_is_one_document(spark, remove):
+    text = " ".join(map(str, range(300)))
+    rows = [(1, text), (1, text), (2, "short"), (3, text + " more"), (None, "x"), (None, "x")]
+    got = remove(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.n_removed > 0) for r in got) == [(0, False), (0, False), (1, False), (2, False), (3, True)]

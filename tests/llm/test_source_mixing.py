@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from textlake.llm.source_mixing import fit_rates, mix_documents
+from textlake.llm.source_mixing import fit_rates, mix_documents, rate_documents
 
 VOCABULARY = {"a": "sun moon star sky cloud rain wind".split(), "b": "loan bank rate bond fund cash debt".split()}
 
@@ -37,8 +37,10 @@ def test_empty_documents_and_missing_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     labelled = spark.createDataFrame([("sun moon", "a")], "text string, domain string")
     assert mix_documents(empty, labelled, {"a": 1.0}).count() == 0
-    with pytest.raises(ValueError):
-        mix_documents(empty, labelled, {"b": 1.0})
+    documents = spark.createDataFrame([(1, "sun moon"), (2, None)], "doc_id long, text string")
+    for rows in (labelled, labelled.limit(0)):  # nothing teaches domain b
+        got = mix_documents(documents, rows, {"b": 1.0}).collect()
+        assert sorted((r.n_tokens, r.rate, r.copies) for r in got) == [(0, 1.0, 1), (2, 1.0, 1)]
 
 
 def shares(weighted, targets):
@@ -66,3 +68,25 @@ def test_targets_out_of_reach_are_reported(spark, caplog):
     with caplog.at_level(logging.WARNING, "textlake"):
         got = shares(weighted, [0.2, 0.8])
     assert "off its target" in caplog.text and got[0] / got[1] == pytest.approx(7 / 3)
+
+
+def test_rated_documents_keep_their_columns(spark):
+    rng = random.Random(6)
+    rows = [(i, t, "old", i, -1.0) for i, t in enumerate([*texts(90, "a", rng), *texts(30, "b", rng), None])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, rate string, `a.b` int, p double")
+    labelled = spark.createDataFrame([(t, d) for d in "ab" for t in texts(40, d, rng)], "text string, domain string")
+    targets = {"a": 0.5, "b": 0.5}
+    got = rate_documents(documents, labelled, targets)
+    assert got.columns == [*documents.columns, "rate_", "copies"]
+    want = {r.doc_id: (r.rate, r.copies) for r in mix_documents(documents, labelled, targets).collect()}
+    for r in got.collect():
+        assert tuple(r)[:5] == rows[r.doc_id]
+        assert (r["rate_"], r.copies) == (pytest.approx(want[r.doc_id][0]), want[r.doc_id][1])
+
+
+def test_a_few_documents_are_not_read_without_end(spark, caplog):
+    rows = [(100, [0.99, 0.01])] * 999 + [(100, [0.01, 0.99])]
+    weighted = spark.createDataFrame(rows, "n_tokens long, p array<double>")
+    with caplog.at_level(logging.WARNING, "textlake"):
+        rates = weighted.withColumn("rate", fit_rates(weighted, [0.5, 0.5], max_rate=8)).agg(F.max("rate")).first()[0]
+    assert rates == pytest.approx(8) and "off its target" in caplog.text

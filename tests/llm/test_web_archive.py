@@ -48,3 +48,14 @@ def test_small_payloads_can_all_be_responses(spark, path):
 def test_empty_table(spark, path):
     web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert web_archive.read_archive(spark, path).count() == 0
+
+
+def test_a_page_without_an_id_is_a_response(spark):
+    path = f"{work_dir(spark, 'archive-test')}/{uuid.uuid4().hex}"
+    rows = [(None, "u", "same"), (None, "v", "alone"), (3, "w", "same"), (2, "x", "same")]
+    web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = {(r.url, r.page_id, r.record_type, r.refers_to, bytes(r.payload)) for r in web_archive.read_archive(spark, path).collect()}
+    assert got == {
+        ("u", None, "response", None, b"same"), ("v", None, "response", None, b"alone"),
+        ("w", 3, "response", None, b"same"), ("x", 2, "revisit", 3, b"same"),
+    }

@@ -5,8 +5,9 @@ must hold one piece unchanged. An automaton finds all pieces in one pass over ea
 text, and Myers' bit-parallel edit distance decides around the hits.
 
 Texts are compared as lower-case words with one space between and around them, so case,
-punctuation and line breaks don't matter. Items under 20 characters must match exactly;
-null and empty items match nothing. Items are sent to the tasks in blocks of bounded size.
+punctuation and line breaks don't matter. Items of fewer than ``MIN_ITEM_WORDS`` words, such as
+"yes", stand in many texts that never saw a benchmark, so they match nothing, nor do null and
+empty ones. Items under 20 characters must match exactly. Items are sent to the tasks in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlake.llm.columns import all_columns
+
 BETWEEN_WORDS = re.compile(r"[\W_]+")
 CHARS_PER_EDIT = 20
 BLOCK_CHARS = 4_000_000
+MIN_ITEM_WORDS = 8
 MATCHES = "doc_id long, item_id long, distance int"
 
 
@@ -97,11 +101,12 @@ class ItemBlock:
                 yield item, best
 
 
-def _blocks(items: DataFrame) -> Iterator[dict[int, str]]:
+def _blocks(items: DataFrame, min_words: int) -> Iterator[dict[int, str]]:
     block: dict[int, str] = {}
     size = 0
     for item_id, text in items.where("item_id is not null").distinct().toLocalIterator():
-        if text := normalized(text).strip():
+        text = normalized(text).strip()
+        if text and text.count(" ") + 1 >= min_words:
             if item_id in block or size > BLOCK_CHARS:
                 yield block
                 block, size = {}, 0
@@ -111,13 +116,14 @@ def _blocks(items: DataFrame) -> Iterator[dict[int, str]]:
         yield block
 
 
-def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS) -> DataFrame:
     """A row for each document and benchmark item that it quotes: ``doc_id``, ``item_id`` and
-    the edit ``distance``. Reads ``doc_id`` and ``text``; ``item_id`` and ``text``."""
+    the edit ``distance``. Items of fewer than ``min_words`` words are left out. Reads
+    ``doc_id`` and ``text``; ``item_id`` and ``text``."""
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text").where("text is not null")
     found = spark.createDataFrame([], MATCHES)
-    for block in _blocks(benchmark.select("item_id", "text")):
+    for block in _blocks(benchmark.select("item_id", "text"), min_words):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -130,10 +136,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_ITEM_WORDS) -> DataFrame:
     """``documents`` without those that quote a benchmark item."""
-    found = find_benchmark_items(documents, benchmark).select("doc_id")
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    found = find_benchmark_items(documents, benchmark, min_words).select("doc_id")
+    return documents.join(found, "doc_id", "left_anti").select(*all_columns(documents))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

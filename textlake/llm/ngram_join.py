@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.llm.repeats import RangeHashes, blocks, mixed, text_of, word_units
+from textlake.llm.columns import all_columns, without_repeated_rows
 from textlake.llm.stored import stored
 from textlake.operators.graph import connected_components
 
@@ -205,10 +206,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with the smallest ``doc_id`` of each near-duplicate group; rows without an
-    id stay."""
+    """``documents`` with the smallest ``doc_id`` of each near-duplicate group, and once if its
+    row came more than once; rows without an id stay."""
+    documents = without_repeated_rows(documents)
     copies = near_duplicate_groups(documents).where("component_id != doc_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(copies, "doc_id", "left_anti").select(*all_columns(documents))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

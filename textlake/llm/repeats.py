@@ -13,7 +13,8 @@ neighbouring windows mostly share one, so there is one anchor for many units.
 4. Each operator compares the windows that met, and the repeated ranges return to their
    documents.
 
-Documents without an id have no place in the order of documents and keep all their text.
+Documents without an id have no place in the order of documents and keep all their text. A row
+that came more than once, equal in id and text, is one document.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlake.llm.columns import without_repeated_rows
+
 GROUP_BYTES = 4_000_000
 PIECES = "key long, doc_id long, first int, windows int, lead int, body binary"
 RANGES = "doc_id long, first int, last int"
@@ -281,7 +284,7 @@ def repeated_ranges(documents: DataFrame, search: Search) -> DataFrame:
     repeated windows cover, in any order and possibly overlapping; null where there are none."""
     if documents.schema["doc_id"].dataType != T.LongType():
         documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
-    documents = documents.select("doc_id", "text")
+    documents = without_repeated_rows(documents.select("doc_id", "text"))
     # Every join below is a merge join on the id, so that one shuffle of the texts serves all.
     placed = documents.where("doc_id is not null")
     names = documents.where("doc_id is not null and text is not null")

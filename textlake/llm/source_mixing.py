@@ -9,18 +9,21 @@
 
 All work on documents is done by built-in functions. Null and empty texts have no tokens:
 they take the labelled shares as probabilities and do not affect the fit. Targets of domains
-without labelled rows can't be met; they are left out and the others scaled up to one.
+without labelled rows can't be met; they are left out and the others scaled up to one. Without
+any, every document has a rate of one.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlake.llm.stored import stored
+from textlake.llm.columns import all_columns, unused_name
+from textlake.llm.stored import stored, temporary_tables
 
 log = logging.getLogger("textlake")
 
@@ -29,6 +32,8 @@ BUCKETS = 2048
 # Words of one text depend on each other; together they count as at most this many.
 EVIDENCE_WORDS = 25
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+# No document is read more often than this to fill its language's share.
+MAX_RATE = 20.0
 
 
 def word_buckets(text: Column) -> Column:
@@ -79,13 +84,16 @@ def domain_posteriors(text: Column, shares: dict[str, float], logs: dict[str, li
     return F.transform(scored, softmax)[0]
 
 
-def fit_rates(weighted: DataFrame, targets: list[float], tolerance: float = 1e-4, least_gain: float = 1e-3) -> Column:
+def fit_rates(
+    weighted: DataFrame, targets: list[float], tolerance: float = 1e-4, least_gain: float = 1e-3, max_rate: float | None = None
+) -> Column:
     """The rate of each row of ``weighted`` (``n_tokens`` and ``p``), as an expression.
 
     Minimises the squared distance between expected and target tokens of each domain,
     starting from a rate of one, until every domain is within ``tolerance`` of all tokens.
     Targets that can't be met end the fit once a step lowers the distance by less than its
-    ``least_gain``; the distance left is logged.
+    ``least_gain``; the distance left is logged. So it is where ``max_rate`` keeps a few
+    documents from filling a large share.
     """
     k = range(len(targets))
     p = [F.get("p", F.lit(d)) for d in k]
@@ -115,6 +123,8 @@ def fit_rates(weighted: DataFrame, targets: list[float], tolerance: float = 1e-4
 
         def follow(at: Column, move: Column) -> Column:
             x = F.greatest(F.lit(0.0), at["ahead"] - move["by"])
+            if max_rate is not None:
+                x = F.least(x, F.lit(float(max_rate)))
             return F.struct(x.alias("x"), (x + move["momentum"] * (x - at["x"])).alias("ahead"))
 
         return F.aggregate(taken, start, follow)
@@ -140,41 +150,78 @@ def fit_rates(weighted: DataFrame, targets: list[float], tolerance: float = 1e-4
     return reached()["x"]
 
 
-def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id") -> DataFrame:
-    """One row per document: its key, ``n_tokens``, ``domains`` (probability by name),
-    ``rate`` (how often it should be read) and ``copies``, the rate rounded up or down by a
-    hash of the key so that totals hold."""
-    shares, logs = fit_domains(labelled)
-    met = {d: w for d, w in targets.items() if d in shares}
-    shares = {d: s for d, s in shares.items() if d in met}
-    if not met:
-        raise ValueError("no labelled row belongs to a target domain")
-    belongs = domain_posteriors(documents["text"], shares, logs)
+@dataclass(frozen=True)
+class Mixture:
+    """Fitted rates. ``weighted`` holds each document's ``key`` and what ``belongs`` gives for its
+    text; ``rate`` follows from these columns."""
+
+    domains: list[str]
+    belongs: Column
+    weighted: DataFrame
+    rate: Column
+
+
+def fit_mixture(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id", max_rate: float | None = None) -> Mixture:
+    """Learn the domains from ``labelled`` and fit rates of ``documents`` to ``targets``."""
+    shares, logs = fit_domains(labelled.where(F.col("domain").isin(list(targets))))
+    if shares:
+        belongs = domain_posteriors(F.col("text"), shares, logs)
+    else:
+        log.warning("mixing: no labelled row belongs to a target domain; every document has a rate of one")
+        belongs = F.struct(F.size(word_buckets(F.col("text"))).cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("p"))
     weighted = stored(documents.select(documents[key].alias("key"), belongs.alias("b")).select("key", "b.*"), "source-mixing")
-    rate = fit_rates(weighted, [met[d] / sum(met.values()) for d in shares])
-    chance = F.pmod(F.xxhash64("key"), F.lit(1_000_003)) / 1_000_003
-    return weighted.withColumn("rate", rate).select(
-        F.col("key").alias(key),
-        "n_tokens",
-        F.map_from_arrays(F.array(*map(F.lit, shares)), "p").alias("domains"),
-        "rate",
-        F.floor(F.col("rate") + chance).alias("copies"),
+    total = sum(targets[d] for d in shares)
+    rate = fit_rates(weighted, [targets[d] / total for d in shares], max_rate=max_rate) if total else F.lit(1.0)
+    return Mixture(list(shares), belongs, weighted, rate)
+
+
+def _copies(rate: Column, key: Column) -> Column:
+    """``rate`` rounded up or down by a hash of the key, so that totals hold."""
+    return F.floor(rate + F.pmod(F.xxhash64(key), F.lit(1_000_003)) / 1_000_003)
+
+
+def mix_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id", max_rate: float | None = None) -> DataFrame:
+    """One row per document: its key, ``n_tokens``, ``domains`` (probability by name),
+    ``rate`` (how often it should be read) and ``copies``, the rate as a whole number."""
+    mixture = fit_mixture(documents, labelled, targets, key, max_rate)
+    domains = F.array(*map(F.lit, mixture.domains)).cast("array<string>")
+    return mixture.weighted.withColumn("rate", mixture.rate).select(
+        F.col("key").alias(key), "n_tokens", F.map_from_arrays(domains, "p").alias("domains"), "rate", _copies(F.col("rate"), F.col("key")).alias("copies")
     )
 
 
-def mix_languages(documents: DataFrame, folder: str, max_labelled: int = 5_000) -> DataFrame:
-    """Mix ``documents`` to fixed language shares.
+def rate_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], key: str = "doc_id", max_rate: float | None = None) -> DataFrame:
+    """``documents`` with columns ``rate`` and ``copies``, as in ``mix_documents``; underscores are
+    added to names that they have already.
 
-    The language tags to learn from are those of documents that the ``labels`` table rates
-    as good; at most ``max_labelled`` of them, picked by a hash of the key, so that finding
-    their texts needs no shuffle.
+    Each text's probabilities are computed again, which is cheaper than moving all texts to
+    join them with their rates.
     """
+    with temporary_tables(documents.sparkSession):
+        mixture = fit_mixture(documents, labelled, targets, key, max_rate)
+    belongs = unused_name(documents, "belongs")
+    rated = documents.withColumn(belongs, mixture.belongs)
+    # The rate reads n_tokens and p, so columns of these names stay apart.
+    rows = rated.select(F.struct(*all_columns(documents)).alias("row"), f"{belongs}.*").withColumn("rate", mixture.rate)
+    names = {name: unused_name(documents, name) for name in ("rate", "copies")}
+    return rows.select("row.*", F.col("rate").alias(names["rate"]), _copies(F.col("rate"), F.col("row")[key]).alias(names["copies"]))
+
+
+def _languages(documents: DataFrame, folder: str, max_labelled: int) -> DataFrame:
+    """Texts and languages of documents that the ``labels`` table rates as good; at most
+    ``max_labelled`` of them, picked by a hash of the key, so that finding their texts needs
+    no shuffle."""
     good = documents.sparkSession.read.parquet(f"{folder}/labels.parquet").where("quality = 1").select("doc_id")
     picked = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    labelled = documents.join(picked, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
-    return mix_documents(documents, labelled, LANGUAGE_SHARES)
+    return documents.join(picked, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+
+
+def mix_languages(documents: DataFrame, folder: str, max_labelled: int = 5_000, max_rate: float = MAX_RATE) -> DataFrame:
+    """``documents`` with the ``rate`` at which to read each so that languages reach fixed shares."""
+    return rate_documents(documents, _languages(documents, folder, max_labelled), LANGUAGE_SHARES, max_rate=max_rate)
 
 
-def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+def document_rates(spark: SparkSession, folder: str, max_labelled: int = 5_000) -> DataFrame:
     """Reading rate of every document that brings all languages to their target shares."""
-    return mix_languages(spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return mix_documents(documents, _languages(documents, folder, max_labelled), LANGUAGE_SHARES, max_rate=MAX_RATE)

@@ -53,13 +53,13 @@ def write_archive(
 ) -> None:
     """Store each row of ``pages`` as one record in a new archive at ``path``.
 
-    Ids must be set and unique; other columns are not read.
+    Ids must be unique; a record without one is a response of its own. Other columns are not read.
     """
     body = F.coalesce(pages[payload].cast("binary"), F.lit(b""))
     pages = pages.select(pages[page_id].alias("page_id"), pages[url].alias("url"), body.alias("payload"))
     address = F.sha2("payload", 256).alias("address")
 
-    stored = pages.groupBy(address).agg(F.max_by("payload", "page_id").alias("payload"))
+    stored = pages.groupBy(address).agg(F.first("payload").alias("payload"))
     stored.write.option("compression", "zstd").parquet(f"{path}/payloads")
 
     keys = pages.select("page_id", "url", address, base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("length"))
@@ -68,7 +68,7 @@ def write_archive(
     revisit = (F.col("page_id") != F.col("response_id")) & (F.col("length") >= min_revisit_bytes)
     header = _header(
         F.when(revisit, "revisit").otherwise("response"),
-        F.col("page_id").cast("string"),
+        F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.col("url"),
         F.col("digest"),
         F.when(revisit, F.col("response_id").cast("string")),
