@@ -2,7 +2,12 @@
 
 Each stage takes the documents that its predecessor kept and reads its own side tables from
 ``sf_dir``. Between stages the documents are written as Parquet and read again, so a stage
-never repeats earlier work and a lost executor costs only the running stage's tasks.
+never repeats earlier work and a lost executor costs only the running stage's tasks. What a
+stage read is removed once its own result is written.
+
+Rows without an id or text stay, a row that came more than once stays once, and empty tables
+give an empty result or, as labels or benchmark, reject nothing. Documents may have further
+columns of any name.
 """
 
 from __future__ import annotations
@@ -10,18 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlake.llm.columns import all_columns, unused_name
 from textlake.llm.decontamination import remove_contaminated
 from textlake.llm.ngram_join import keep_one_per_group
 from textlake.llm.secrets import redact_secrets
 from textlake.llm.source_mixing import mix_languages
-from textlake.llm.stored import stored
+from textlake.llm.stored import new_folder, temporary_tables, written
 from textlake.llm.toxicity import score_toxicity, train_on_labels
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    scored = score_toxicity(docs, train_on_labels(docs, sf_dir), output="_toxicity")
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    scored = score_toxicity(docs, train_on_labels(docs, sf_dir), output=score)
+    return scored.where(F.col(score) < 0.5).select(*all_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often to read each document so that languages reach their target shares."""
+    """All documents with the ``rate`` at which to read each, so that languages reach their
+    target shares, and the rate in whole ``copies``."""
     return mix_languages(docs, sf_dir)
 
 
@@ -54,8 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; the result of the last one."""
+    """The ``documents`` table after all stages: what is left to train on, and how often to read it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before: list[str] = []
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        with temporary_tables(spark) as done:
+            done += before
+            before = [new_folder(spark, f"pipeline-{name.replace(' ', '-')}")]
+            docs = written(stage(spark, docs, sf_dir), before[0])
     return STAGES[-1][1](spark, docs, sf_dir)
