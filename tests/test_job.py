@@ -148,3 +148,42 @@ def test_exported_texts_lose_edge_spaces_only(spark, odd):
     got = {(r.line_id, r.loaded_at): (r.query, r.keyword) for r in job.export_scores_tsv(spark, odd).collect()}
     lines = report_lines(spark, odd, "query", "keyword").where("query is not null and keyword is not null").collect()
     assert got == {(r.line_id, r.loaded_at): (r.query.strip(" ") or None, r.keyword.strip(" ") or None) for r in lines}
+
+
+def test_the_job_numbers_rows_of_a_file_without_ids(spark, tiny, tmp_path):
+    # Made up for the test: quoted line breaks, an empty field and a quoted empty text.
+    lines = ["Keyword,Query,Category,More"]
+    for i in range(60):
+        lines += [f'shoes number {i},"running shoes\n{chr(97 + i % 26)}{"x" * (5 + i)}",{"Sport" if i % 2 else "Travel"},1']
+    lines += [lines[5].replace("Travel", "Other"), ",no keyword,Sport,1", '"",empty keyword,Sport,1', "key,,Sport,1"]
+    (tmp_path / "in.csv").write_text("\n".join(lines) + "\n")
+    run = lambda: job.run_search_term_job(
+        spark, f"{tmp_path}/in.csv", ",", "Query", "Keyword", "Category", f"{tmp_path}/out", lexicon_folder=tiny, number_rows=True
+    )
+    assert run().rows_read == 64
+    rows = sorted(D.read_written(spark, f"{tmp_path}/out", job.NUMBERED_SCHEMA).collect())
+    assert len({r.id for r in rows}) == len(rows) == 61
+    assert [r.keyword for r in rows[:60]] == ["shoes number"] * 60 and rows[60].keyword == ""
+    assert [r.category for r in rows[:60]] == ["Sport" if i % 2 else "Travel" for i in range(60)]
+    run()
+    assert sorted(D.read_written(spark, f"{tmp_path}/out", job.NUMBERED_SCHEMA).collect()) == rows
+
+
+def test_a_stop_leaves_the_old_output_whole(spark, tmp_path, monkeypatch):
+    schema, out = StructType.fromDDL("n long"), f"{tmp_path}/out"
+    read = lambda: [r.n for r in D.read_written(spark, out, schema).collect()]
+    D.write_delimited(spark.range(3).toDF("n").coalesce(1), out)
+
+    # The write itself fails: a task meets an error.
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop"))).cast("long").alias("n"))
+    with pytest.raises(Exception, match="stop"):
+        D.write_delimited(broken, out)
+    assert read() == [0, 1, 2]
+
+    # The job stops between the two moves that replace the folder.
+    D.write_delimited(spark.range(5).toDF("n").coalesce(1), out)
+    (tmp_path / "out").rename(tmp_path / "_versions" / "_out.9999999999999999999")
+    assert read() == [0, 1, 2, 3, 4]
+    D.write_delimited(spark.range(1).toDF("n"), out)
+    assert read() == [0]
+    assert spark.read.csv(f"{tmp_path}/*", header=True).count() == 1  # hidden folders aren't read

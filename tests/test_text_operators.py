@@ -43,6 +43,8 @@ def apply(spark, values, fn):
         (tx.strip_edge_quotes, ["'hola'", "'ho'l'a'", "'", "'a ' ", "’a’"], ["hola", "ho'l'a", "", "a ' ", "’a’"]),
         (tx.remove_urls, ["http://aaa.com https://bbb.com:8080 www.google.es hola"], ["   hola"]),
         (tx.remove_urls, ["a.txt A.COM a.com, a.com?q site:x.com x.com:80 a.com/x.html"], [" A.COM a.com, a.com?q   "]),
+        (tx.remove_urls, ["a.com/x\ny b a.com\nx"], [" b a.com\nx"]),
+        (tx.urls_to_domain, ["b.com/x\r\ny z"], ["b z"]),
         (tx.urls_to_domain, ["www.gplan.co.uk https://subdominio.bbb.com:8080 clogau.co.uk hola"], ["gplan bbb clogau hola"]),
         (tx.urls_to_domain, ["shop.com.au site:x.com x.com:80 a.com/x.html"], ["com x x a"]),
         (lambda c: tx.urls_to_domain(c, capitalize=True), ["http://aaa.com https://subdominio.bbb.com:8080 hola"], ["Aaa Bbb hola"]),

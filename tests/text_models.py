@@ -146,15 +146,13 @@ def strip_edge_quotes(s):
     return s
 
 
-_HOST = re.compile(r"(?:https?://|site:)?([a-z0-9]+(?:[-.][a-z0-9]+)*)\.([a-z]{2,5})(?::[0-9]{1,5})?(?:/.*)?")
+_HOST = re.compile(r"(?:https?://|site:)?([a-z0-9]+(?:[-.][a-z0-9]+)*)\.([a-z]{2,5})(?::[0-9]{1,5})?(?:/(?s:.*))?")
 
 
 def is_url(w):
     m = _HOST.fullmatch(w)
     if not m:
         return False
-    if any(ch in LINE_TERMINATORS for ch in w):
-        return False
     host = m.group(1)
     joins = sum(1 for ch in host if ch in "-.") + 1
     return joins <= 127

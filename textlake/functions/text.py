@@ -33,10 +33,9 @@ WORD_END = r"(?= |\z)"
 # ``.`` or ``-`` ending in a 2-5 letter suffix, optional port, optional path. The label
 # repeat is bounded, which keeps matching a very long hyphenated word cheap.
 _URL_HEAD = r"(?:https?://|site:)?[a-z0-9]+(?:[-.][a-z0-9]+){0,126}\.[a-z]{2,5}(?::[0-9]{1,5})?"
-URL_WORD_PATTERN = "^" + _URL_HEAD + r"(?:/.*)?\z"
-# The same address inside a text: the path runs to the end of the word and, like ``.``,
-# stops at line terminators.
-_URL_IN_TEXT = _URL_HEAD + r"(?:/[^ \n\r\u0085\u2028\u2029]*)?"
+URL_WORD_PATTERN = "^" + _URL_HEAD + r"(?:/(?s:.*))?\z"
+# The same address inside a text: the path runs to the end of the word, line breaks included.
+_URL_IN_TEXT = _URL_HEAD + r"(?:/[^ ]*)?"
 
 
 def _c(col) -> Column:

@@ -130,6 +130,10 @@ def train(
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = Pipeline(stages=_stages(features, model, seed)).fit(data)
     data.unpersist()
+    if model == "logistic":
+        # With two categories the summary of the training holds the session, which can't be
+        # sent to tasks along with the model.
+        fitted.stages[-1]._java_obj.setSummary(data.sparkSession._jvm.scala.Option.empty())
     return Classifier(fitted, labels, query)
 
 

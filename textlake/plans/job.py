@@ -65,6 +65,10 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
+# With rows that the job numbers itself, ``id`` stands for the delivered key.
+NUMBERED_SCHEMA = T.StructType([T.StructField("id", T.LongType()), *OUTPUT_SCHEMA.fields[2:]])
+
+
 @dataclass
 class JobResult:
     output_path: str
@@ -137,12 +141,15 @@ def run_search_term_job(
     contractions: DataFrame | None = None,
     slang: DataFrame | None = None,
     single_file: bool = False,
+    number_rows: bool = False,
 ) -> JobResult:
     """Run the whole job and write ``output_path`` (tab-separated, with a header).
 
     The input is delimited text (``csv``, with ``sep`` and a header) or parquet. ``query``,
     ``keyword`` and ``category`` name the role columns; ``line_id`` and ``loaded_at`` identify
-    a row; other columns are not read. The contraction and slang lists come from
+    a row; other columns are not read. With ``number_rows``, a delimited file needs only the
+    role columns: each record gets an ``id`` that rises along its file, and of records with
+    one query the first stays. The contraction and slang lists come from
     ``lexicon_folder``, or from ``contractions`` and ``slang``: tables of a key and a value
     column, such as ``read_delimited_lexicon`` gives. The output folder is replaced as a
     whole; ``single_file`` gathers it into one file, which one task then writes.
@@ -153,13 +160,18 @@ def run_search_term_job(
         load(spark, lexicon_folder) if table is None else lexicon.collect_lookup(table, *table.columns)
         for table, load in ((contractions, load_contraction_map), (slang, load_slang_map))
     ]
+    if number_rows and input_format != "csv":
+        raise ValueError("only rows of delimited files can be numbered")
     if input_format == "csv":
         roles = [T.StructField(name, T.StringType()) for name in dict.fromkeys((query, keyword, category))]
-        schema = T.StructType([*(TB.REPORT_SCHEMA[name] for name in TB.REPORT_KEY), *roles])
+        keys = [] if number_rows else [TB.REPORT_SCHEMA[name] for name in TB.REPORT_KEY]
+        schema = T.StructType([*keys, *roles])
         read = D.read_delimited(spark, input_path, schema, sep=sep)
         raw, rows_rejected = read.rows, read.rejected_count()
         if rows_rejected:
             log.warning("search-term job: %s rows of %s did not parse and are left out", rows_rejected, input_path)
+        if number_rows:
+            raw = R.with_row_id(raw, "line_id").withColumn("loaded_at", F.lit(None).cast("timestamp"))
     elif input_format == "parquet":
         raw, rows_rejected = spark.read.schema(TB.REPORT_SCHEMA).parquet(input_path), 0
     else:
@@ -181,6 +193,8 @@ def run_search_term_job(
     log.info("search-term job: classifier trained in %.1f s", time.monotonic() - training)
     acc = accuracy.first()
     log.info("search-term job: hold-out accuracy %s on %s rows", acc["accuracy"], acc["test_rows"])
+    if number_rows:
+        out = out.withColumnRenamed("line_id", "id").drop("loaded_at")
     D.write_delimited(out, output_path, sep="\t", single_file=single_file)
     prepared.unpersist()
     log.info("search-term job: done in %.1f s", time.monotonic() - started)

@@ -280,7 +280,7 @@ def lexicon_word_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 _WORDS = "string_split(rtrim(query, ' '), ' ')"
 _URL_RE2 = (
-    r"(https?://|site:)?[a-z0-9]+([-.][a-z0-9]+){0,126}\.[a-z]{2,5}(:[0-9]{1,5})?(/[^\n\r\x{85}\x{2028}\x{2029}]*)?"
+    r"(https?://|site:)?[a-z0-9]+([-.][a-z0-9]+){0,126}\.[a-z]{2,5}(:[0-9]{1,5})?(/(?s:.*))?"
 )
 _LABELS = "string_split(regexp_extract(w, '^(?:https?://|site:)?([a-z0-9.-]+)', 1), '.')"
 _DOMAIN = f"""CASE WHEN len({_LABELS}) < 3 THEN {_LABELS}[1]

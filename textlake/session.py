@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,38 @@ def discard(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def beside(path: str) -> str:
+    """Where versions of the folder ``path`` stand that are not finished or no longer valid: hidden
+    from reads of the folders around it, also from those by a pattern."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_versions/_{name}"
+
+
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Put the finished folder ``new``, written ``beside`` it, in the place of ``path``.
+
+    What stood there is moved aside first, to a name that ends in a rising number, and stays:
+    ``standing_folder`` finds it if the job stops before the second move.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moves = [(jvm.org.apache.hadoop.fs.Path(new), target)]
+    if fs.exists(target):
+        moves.insert(0, (target, jvm.org.apache.hadoop.fs.Path(f"{beside(path)}.{time.time_ns()}")))
+    for source, to in moves:
+        if not fs.rename(source, to):
+            raise OSError(f"{source} can't be moved to {to}")
+    spark.catalog.refreshByPath(path)  # the session may have cached what stood there
+
+
+def standing_folder(spark: SparkSession, path: str) -> str:
+    """``path``, or what stood there last if a job stopped while it replaced the folder."""
+    if path_exists(spark, path):
+        return path
+    return max(matching_paths(spark, f"{beside(path)}.[0-9]*"), default=path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` partitions (the cluster's default
     parallelism when not given).

@@ -3,16 +3,17 @@
 Columns are found by the file's header, whatever their order; the types come from a declared
 schema (no inference pass). Rows that do not fit it are kept apart in a corrupt-record
 column, counted and returned separately, never dropped in silence. Writing produces a folder
-of part files with a header line; Spark's commit protocol makes the files visible only when
-the job commits, and ``overwrite`` replaces the folder as a whole.
+of part files with a header line. It is written beside the target and takes its place as the
+last step, so a stop at any point leaves the old output or the new one, whole.
 
 Text keeps its edge spaces, and the empty text stays distinct from null (the empty text is
-written as ``""``, null as ``\\N``), so a folder reads back to the same values.
+written as ``""``, null as ``\\N``; an empty field without quotes is read as null too), so a folder reads back to the same values.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlake.session import beside, replace_folder, standing_folder
+
 log = logging.getLogger("textlake")
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -80,19 +83,22 @@ def read_delimited(
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool = False) -> None:
-    """Write ``df`` as delimited text with a header, replacing ``path``.
+    """Write ``df`` as delimited text with a header, replacing the folder ``path``. The one that
+    stood there stays in a hidden folder beside it (see ``replace_folder``).
 
     ``single_file`` gathers the output into one part file (one final task); by default
     every partition writes its own file in parallel.
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**_options(sep)).csv(path)
+    new = f"{beside(path)}.new-{uuid.uuid4().hex}"
+    df.write.options(**_options(sep)).csv(new)
+    replace_folder(df.sparkSession, new, path)
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read back a folder written by ``write_delimited`` with the same settings."""
-    read = read_delimited(spark, path, schema, sep=sep)
+    read = read_delimited(spark, standing_folder(spark, path), schema, sep=sep)
     n = read.rejected_count()
     if n:
         log.warning("%s rows of %s did not parse", n, path)
