@@ -78,6 +78,21 @@ def test_byte_strings(spark, case):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == without_repeated_bytes(texts)
 
 
+def test_no_task_gets_a_passage_of_every_document(spark):
+    """All 2,400 documents hold one passage, some of them often; 8 tasks share its rows."""
+    passage = " ".join(f"w{i}" for i in range(55))
+    texts = {i: " ".join([f"start{i}", *[passage] * (1 + 3 * (i % 400 == 7)), f"end{i}"]) for i in range(2_400)}
+
+    def few_rows(found):
+        bodies = found["body"].to_pylist()
+        assert max(map(bodies.count, set(bodies))) < 600
+        return PASSAGES.compare(found)
+
+    search = replace(PASSAGES, compare=few_rows, frequent=50, block_bytes=1)
+    rows = remove_repeated_passages(table(spark, texts), search).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in rows} == without_repeated_words(texts)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
 def test_missing_ids_and_empty_tables(spark, remove):
     rows = spark.createDataFrame([(None, "a " * 200), (None, "a " * 200), (1, "b " * 10)], "doc_id long, text string")

@@ -4,14 +4,16 @@ A window of ``length`` units (bytes or words) is named by its anchor: of the ``g
 pieces inside it, the one with the smallest hash. Equal windows have equal anchors, and
 neighbouring windows mostly share one, so there is one anchor for many units.
 
-1. Equal texts meet by digest: all but the first repeat as a whole.
+1. Equal texts meet by their SHA-256: all but the first repeat as a whole.
 2. Count anchors over the others. Only those seen twice can belong to a repeated window.
 3. Neighbouring windows that share such an anchor travel as one string to the anchor's
-   task. Within a task's block of documents equal strings are sent once; the later ones are
-   known to repeat. Windows of very frequent anchors travel one by one, spread by their own
+   task. Within a task's block of documents equal strings (by two 64-bit hashes) are sent
+   once; the later ones are known to repeat, or share the fate of the first if only other
+   documents count. Windows of very frequent anchors travel one by one, spread by their own
    content, so that no anchor gathers in one task.
 4. Each operator compares the windows that met, and the repeated ranges return to their
-   documents.
+   documents. One frequent window may stand in every document, so its rows first meet in
+   ``SPREAD`` groups, and what each group has left meets again: no task gets them all.
 
 Documents without an id have no place in the order of documents and keep all their text. A row
 that came more than once, equal in id and text, is one document.
@@ -32,8 +34,22 @@ from pyspark.sql import types as T
 from textlake.llm.columns import without_repeated_rows
 
 GROUP_BYTES = 4_000_000
-PIECES = "key long, doc_id long, first int, windows int, lead int, body binary"
-RANGES = "doc_id long, first int, last int"
+SPREAD = 1_000
+# ``again`` lists further places of the same string in the same text. ``part`` is 0, or the group
+# of a frequent window. Without a ``body``, the windows are known to repeat.
+PIECES = pa.schema(
+    [
+        ("key", pa.int64()),
+        ("part", pa.int32()),
+        ("doc_id", pa.int64()),
+        ("first", pa.int32()),
+        ("windows", pa.int32()),
+        ("lead", pa.int32()),
+        ("again", pa.list_(pa.int32())),
+        ("body", pa.binary()),
+    ]
+)
+PIECE_COLUMNS = "key long, part int, doc_id long, first int, windows int, lead int, again array<int>, body binary"
 WHOLE = 2**31 - 1
 
 # An odd multiplier and its inverse make any range's hash a difference of running sums.
@@ -200,35 +216,60 @@ def _pieces(search: Search):
                 first, windows = joined(first, first[alone] + step), joined(windows, ones)
                 last = first + windows + search.length - 1
                 content = mixed(hashes.of(first, last)) ^ windows.astype(np.uint64)
+                other = RangeHashes(mixed(units.values)).of(first, last)
                 key = np.concatenate([key[some], content[len(some) :]])
-                order = np.lexsort((first, content))
-                new = np.concatenate([[True], content[order][1:] != content[order][:-1]])[: len(order)]
+                often = np.arange(len(key)) >= len(some)
+                order = np.lexsort((first, other, content))
+                differ = (content[order][1:] != content[order][:-1]) | (other[order][1:] != other[order][:-1])
+                new = np.concatenate([[True], differ])[: len(order)]
                 earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else order
                 known = np.zeros(len(order), bool)
                 known[order] = ~new if search.within_text else text[order] != text[earliest]
+                begin = np.concatenate([[0], units.text_ends[:-1]])
+                follows = ~new & ~known[order]
+                follower, leader = order[follows], earliest[follows]
+                again = first[follower] - begin[text[follower]]
                 # Neighbouring strings that are known to repeat are one range.
                 order = np.lexsort((first, known))
-                text, first, windows, lead, key, known = (x[order] for x in (text, first, windows, lead, key, known))
-                follows = known[1:] & known[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + windows[:-1])
-                new = np.flatnonzero(np.concatenate([[True], ~follows])[: len(order)])
+                order = order[~np.isin(order, follower)]
+                n_again = np.bincount(leader, minlength=len(known))
+                text, first, windows, lead, key, known, often, n_again = (
+                    x[order] for x in (text, first, windows, lead, key, known, often, n_again)
+                )
+                place = np.zeros(len(differ) + 1, np.int64)
+                place[order] = np.arange(len(order))
+                again = again[np.argsort(place[leader], kind="stable")]
+                joins = known[1:] & known[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + windows[:-1])
+                new = np.flatnonzero(np.concatenate([[True], ~joins])[: len(order)])
                 windows = np.add.reduceat(windows, new) if len(new) else windows
-                text, first, lead, key, known = (x[new] for x in (text, first, lead, key, known))
+                text, first, lead, key, known, often, n_again = (x[new] for x in (text, first, lead, key, known, often, n_again))
                 last = first + windows + search.length - 1
-                begin = np.concatenate([[0], units.text_ends[:-1]])[text]
                 whole = memoryview(data)
                 body = [None if k else bytes(whole[a:b]) for k, a, b in zip(known, units.starts[first], units.ends[last - 1])] if len(new) else []
                 doc = ids[rows][text]
-                key = np.where(known, mixed(doc.view(np.uint64) * np.uint64(BASE) + first.astype(np.uint64)), key)  # nothing left to compare: spread
-                columns = [key.view(np.int64), doc, (first - begin).astype(np.int32), windows.astype(np.int32), lead.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(body, pa.binary())], ["key", "doc_id", "first", "windows", "lead", "body"])
+                first = first - begin[text]
+                key = np.where(known, _scattered(doc, first), key.view(np.int64))
+                part = np.where(often & ~known, 1 + mixed(doc.view(np.uint64)) % np.uint64(SPREAD), 0)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_again)]).astype(np.int32)), pa.array(again.astype(np.int32)))
+                numbers = [x.astype(np.int32) for x in (first, windows, lead)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, (key, part.astype(np.int32), doc, *numbers)), lists, pa.array(body, pa.binary())], schema=PIECES
+                )
 
     return cut
 
 
-def _ranges(doc: np.ndarray, first: np.ndarray, windows: np.ndarray, length: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc), pa.array(first.astype(np.int32)), pa.array((first + windows + length - 1).astype(np.int32))], ["doc_id", "first", "last"]
-    )
+def _scattered(doc: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys for windows with nothing left to compare: they go anywhere."""
+    return mixed(doc.view(np.uint64) * np.uint64(BASE) + first.astype(np.uint64)).view(np.int64)
+
+
+def _known(doc: np.ndarray, first: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Windows that are known to repeat, as pieces without a body."""
+    n = len(doc)
+    zeros = np.zeros(n, np.int32)
+    numbers = [zeros, doc, first.astype(np.int32), windows.astype(np.int32), zeros]
+    return pa.RecordBatch.from_arrays([*map(pa.array, (_scattered(doc, first), *numbers)), pa.nulls(n, PIECES.field("again").type), pa.nulls(n, pa.binary())], schema=PIECES)
 
 
 def _compared(search: Search):
@@ -253,16 +294,23 @@ def _compared(search: Search):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches):
-            known = table.filter(pc.is_null(table["body"]))
-            yield _ranges(*(known[c].to_numpy() for c in ("doc_id", "first", "windows")), search.length)
-            table = table.filter(pc.is_valid(table["body"])).combine_chunks()
+            yield from table.filter(pc.is_null(table["body"])).cast(PIECES).to_batches()
+            table = table.filter(pc.is_valid(table["body"])).cast(PIECES).combine_chunks()
             if len(table):
                 row, offset = search.compare(table)
                 order = np.lexsort((offset, row))
                 row, offset = row[order], offset[order]
                 new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1)])[: len(row)])
-                first = table["first"].to_numpy()[row[new]] + offset[new]
-                yield _ranges(table["doc_id"].to_numpy()[row[new]], first, np.diff(new, append=len(row)), search.length)
+                windows = np.diff(new, append=len(row))
+                row, offset = row[new], offset[new]
+                doc = table["doc_id"].to_numpy()[row]
+                yield _known(doc, table["first"].to_numpy()[row] + offset, windows)
+                again = table["again"].combine_chunks().take(pa.array(row))
+                n = pc.list_value_length(again).to_numpy(zero_copy_only=False)
+                yield _known(np.repeat(doc, n), again.flatten().to_numpy(zero_copy_only=False) + np.repeat(offset, n), np.repeat(windows, n))
+                left = table["part"].to_numpy() > 0
+                left[row] = False
+                yield from table.filter(pa.array(left)).to_batches()
 
     return compare
 
@@ -288,17 +336,19 @@ def repeated_ranges(documents: DataFrame, search: Search) -> DataFrame:
     # Every join below is a merge join on the id, so that one shuffle of the texts serves all.
     placed = documents.where("doc_id is not null")
     names = documents.where("doc_id is not null and text is not null")
-    names = names.select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    firsts = names.groupBy("a", "b").agg(F.min("doc_id").alias("original"))
-    copies = names.join(firsts, ["a", "b"]).where("doc_id != original").select("doc_id")
+    names = names.select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = names.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    copies = names.join(firsts, "digest").where("doc_id != original").select("doc_id")
     originals = placed.join(copies.hint("merge"), "doc_id", "left_anti")
 
     anchors = originals.mapInArrow(_anchor_counts(search), "key long, doc_id long, seen int")
     counts = anchors.groupBy("key").agg(F.sum("seen").alias("n")).where("n > 1")
     marked = anchors.join(counts, "key").groupBy("doc_id")
     marked = marked.agg(F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("n") > search.frequent, F.col("key"))).alias("frequent"))
-    pieces = originals.join(marked.hint("merge"), "doc_id").mapInArrow(_pieces(search), PIECES)
-    met = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(search), RANGES)
+    pieces = originals.join(marked.hint("merge"), "doc_id").mapInArrow(_pieces(search), PIECE_COLUMNS)
+    for keys in (["key", "part"], ["key"]):
+        pieces = pieces.repartition(*keys).sortWithinPartitions("key").mapInArrow(_compared(search), PIECE_COLUMNS)
+    met = pieces.where("body is null").select("doc_id", "first", (F.col("first") + F.col("windows") + search.length - 1).alias("last"))
     met = met.union(copies.select("doc_id", F.lit(0).alias("first"), F.lit(WHOLE).alias("last")))
     ranges = met.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     unplaced = documents.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
