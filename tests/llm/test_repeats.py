@@ -89,7 +89,12 @@ def test_no_task_gets_a_passage_of_every_document(spark):
         return PASSAGES.compare(found)
 
     search = replace(PASSAGES, compare=few_rows, frequent=50, block_bytes=1)
-    rows = remove_repeated_passages(table(spark, texts), search).collect()
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # would join tasks this small
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = remove_repeated_passages(table(spark, texts), search).collect()
+    finally:
+        spark.conf.unset(coalesce)
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in rows} == without_repeated_words(texts)
 
 
