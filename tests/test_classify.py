@@ -74,3 +74,20 @@ def test_landing_pages_agree_with_their_keyword_category(spark, sf001):
     assert agree > max(cats.count(c) for c in set(cats)) / len(cats)
     with_text = landing_page_text(spark, sf001).where((F.col("text").isNotNull()) & (F.col("text") != "")).count()
     assert got.count() == with_text
+
+
+def test_drift_shares_sum_to_one_and_accuracy_beats_the_majority(spark, sf001, predictions):
+    rows = P.classifier_drift_by_month(spark, sf001).collect()
+    months = sorted({r.month for r in rows})
+    categories = {r.category for r in rows}
+    assert len(rows) == len(months) * len(categories) == len({(r.month, r.category) for r in rows})
+    right = total = 0
+    for i, month in enumerate(months):
+        own = [r for r in rows if r.month == month]
+        assert {(r.older, r.accuracy, r.test_rows) for r in own} == {(i < (len(months) + 1) // 2, own[0].accuracy, own[0].test_rows)}
+        assert abs(sum(r.label_share for r in own) - 1) < 1e-9
+        assert abs(sum(r.predicted_share for r in own) - 1) < 1e-9
+        right, total = right + own[0].accuracy * own[0].test_rows, total + own[0].test_rows
+    test = [r for r in predictions if r.is_test and r.label is not None]
+    assert total == len(test)
+    assert right / total > max(0.6, majority_share(test))

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck
 
-from textlake.plans import job, markets, models, reports, streams, text, wording
+from textlake.plans import job, keywords, markets, models, reports, streams, text, wording
 
 CASES = [
     (mod, const[: -len("_SQL")].lower(), const)
-    for mod in (reports, text, models, job, streams, markets, wording)
+    for mod in (reports, text, models, job, streams, markets, wording, keywords)
     for const in sorted(n for n in dir(mod) if n.endswith("_SQL") and not n.startswith("_"))
 ]
 

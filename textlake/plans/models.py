@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textlake.operators import classify as C
 from textlake.operators import features as FT
+from textlake.operators.rows import split_flag
 from textlake.plans.reports import landing_page_text
 from textlake.plans.text import report_lines
 from textlake.sources import tables as T
@@ -177,6 +178,42 @@ def category_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     return C.precision_recall(C.confusion_counts(predicted, labels).cache(), labels)
 
 
+def classifier_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a classifier that learned on older months still fits newer ones.
+
+    It learns from the training lines of the earlier half of the months and predicts the
+    held-out lines of all. Per month and category: the hold-out ``accuracy`` of the month, and
+    the category's share of the true and of the predicted categories. Each share sums to 1 in
+    every month.
+    """
+    rows = _query_lines(spark, folder, "category", "report_date").where("category is not null and report_date is not null")
+    rows = rows.withColumn("month", F.trunc("report_date", "month")).withColumn("is_test", split_flag("line_id")).cache()
+    months = sorted(r.month for r in rows.select("month").distinct().collect())  # calendar months
+    older = F.col("month").isin(months[: (len(months) + 1) // 2])
+    learning = rows.where(older & ~F.col("is_test"))
+    labels = C.index_labels(learning).cache()
+    clf = C.train(C.attach_labels(learning, labels), labels)
+    predicted = clf.predict_category(rows.where("is_test")).groupBy("month", "category", "predicted_category").agg(F.count(F.lit(1)).alias("n"))
+    predicted = predicted.cache()  # a row per month and pair of categories
+    totals = predicted.groupBy("month").agg(
+        F.sum("n").alias("test_rows"), F.sum(F.when(F.col("category") == F.col("predicted_category"), F.col("n")).otherwise(0)).alias("right")
+    )
+    side = lambda name, count: predicted.groupBy("month", F.col(name).alias("category")).agg(F.sum("n").alias(count))
+    pairs = rows.select("category").distinct().withColumn("month", F.explode(F.lit(months).cast("array<date>")))
+    share = lambda count: F.coalesce(F.col(count) / F.col("test_rows"), F.lit(0.0))
+    counted = pairs.join(side("category", "true"), ["month", "category"], "left")
+    counted = counted.join(side("predicted_category", "guessed"), ["month", "category"], "left").join(totals, "month")
+    return counted.select(
+        "month",
+        "category",
+        older.alias("older"),
+        "test_rows",
+        (F.col("right") / F.col("test_rows")).alias("accuracy"),
+        share("true").alias("label_share"),
+        share("guessed").alias("predicted_share"),
+    )
+
+
 def _train_on_all_labelled(spark: SparkSession, folder: str) -> C.Classifier:
     reports = T.query_reports(spark, folder)
     labels = C.index_labels(reports).cache()

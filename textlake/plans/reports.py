@@ -46,7 +46,8 @@ def normalised_category(col="category") -> Column:
 
 def search_term(col="query") -> Column:
     """A search term: lower-cased, whitespace runs made one space, edges trimmed."""
-    return F.trim(F.regexp_replace(F.lower(F.col(col)), r"\s+", " "))
+    text = F.col(col) if isinstance(col, str) else col
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
 # --- rows ----------------------------------------------------------------------
