@@ -8,10 +8,14 @@ as a Python mapping to embed in text expressions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from textlake.functions.lexicon import collect_lookup, first_entry_per_key
+from textlake.sources.delimited import read_delimited
 from textlake.sources.tables import contractions, slang_terms
 
+
 def contraction_table(spark: SparkSession, folder: str) -> DataFrame:
     """Contraction -> expansion, the earliest entry per contraction."""
     return first_entry_per_key(contractions(spark, folder), "original", "replacement")
@@ -33,13 +37,10 @@ def load_slang_map(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_delimited_lexicon(
     spark: SparkSession, path: str, sep: str, key: str, value: str
 ) -> DataFrame:
-    """Read a two-column lookup file with a header (e.g. ``original,replace`` or a
-    backtick-separated ``Slang`Meaning``) and keep the first entry per key.
-
-    File order gives the entry number, taken from the row position within the file.
+    """Read the columns ``key`` and ``value`` of a lookup file by the names in its header (e.g.
+    ``original,replace`` or a backtick-separated ``Slang`Meaning``) and keep the first entry
+    per key, in the order of the file. Quoted values may hold separators and line breaks.
     """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.csv(path, sep=sep, header=True, schema=f"{key} string, {value} string")
-    numbered = raw.withColumn("entry_no", F.monotonically_increasing_id())
+    schema = StructType([StructField(name, StringType()) for name in (key, value)])
+    numbered = read_delimited(spark, path, schema, sep=sep).rows.withColumn("entry_no", F.monotonically_increasing_id())
     return first_entry_per_key(numbered, key, value)
