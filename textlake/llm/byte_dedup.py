@@ -4,7 +4,8 @@ Strings that may repeat meet in tasks, where their suffixes are put in order by
 sort. Two suffixes are compared through running polynomial hashes: a binary search finds
 how far they agree, and the next byte decides, so a comparison takes logarithmic time
 however long the common part. Neighbours that agree in full are checked byte by byte, which
-rules out hash collisions.
+rules out hash collisions between them. Before that, equal strings of one block are known by
+two 64-bit hashes and equal texts by their SHA-256.
 
 Texts are compared as UTF-8 bytes and judged as given; a string may repeat within its own
 document. Null and empty texts have no bytes.
