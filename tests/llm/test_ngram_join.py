@@ -62,6 +62,37 @@ def test_large_clusters_are_joined_in_blocks(spark, monkeypatch):
     assert got == expected(texts)
 
 
+def test_long_texts_are_joined_in_smaller_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 900)
+    texts = corpus(6)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(df).collect()}
+    assert got == expected(texts)
+
+
+def test_work_on_one_large_cluster_grows_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    seen = []
+    links = ngram_join._links
+    monkeypatch.setattr(ngram_join, "_links", lambda d, tasks, p: seen.append(tasks.count()) or links(d, tasks, p))
+    sent = []
+    for copies in (200, 800):
+        rows = [(i, " ".join(f"w{j}" if j != i % 397 else f"x{i}" for j in range(400))) for i in range(copies)]
+        seen.clear()
+        got = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.component_id for r in got} == {0} and len(got) == copies
+        sent.append(sum(seen))
+    assert sent[1] < 5 * sent[0]
+
+
+def test_tree_of_few_common_grams_stays_small():
+    rng = np.random.default_rng(2)
+    pairs = [np.unique(rng.integers(0, 2**60, 4000).astype(np.uint64)) for _ in range(100)]
+    tree = ngram_join.PrefixTree([s for pair in pairs for s in (pair, pair[5:])])
+    assert tree.member.nbytes + tree.holders.nbytes <= 20 * tree.size.sum()
+    assert {frozenset(others.tolist()) for _, others in tree.links(80)} == {frozenset((i, i + 1)) for i in range(0, 200, 2)}
+
+
 def test_tree_finds_every_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 60, (6, 40))

@@ -6,9 +6,15 @@
 3. Candidates connected with each other form a cluster. In its task, the cluster's sets are
    kept in a prefix tree, their n-grams in one global order. All sets walk the tree at once:
    those below a node share its part of the overlap, and a set leaves a subtree when the
-   n-grams that remain can't reach the threshold any more. Large clusters are cut into blocks
-   whose pairs are joined in separate tasks.
-4. Only links that connect something new leave a task, so groups never turn into pairs.
+   n-grams that remain can't reach the threshold any more.
+4. A large cluster is cut into blocks, each joined in a task of its own together with a few
+   documents that have the most candidates in the cluster. That connects most copies of a text
+   in work that grows with their number. What is still apart then meets block by block; blocks
+   whose documents are all connected already never do.
+5. Only links that connect something new leave a task, so groups never turn into pairs.
+
+A task holds two blocks, each of about ``BLOCK_GRAMS`` n-grams, or of one text if that has more.
+The tree takes at most some 50 bytes for each of them.
 
 Letters A to Z count as a to z; words are divided by ASCII white space. A text with fewer than
 five words is one n-gram; null and empty texts have none and link with nothing. Documents
@@ -21,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.llm.repeats import RangeHashes, blocks, mixed, text_of, word_units
@@ -31,7 +37,8 @@ from textlake.operators.graph import connected_components
 
 GRAM_WORDS = 5
 BANDS, BAND_HASHES = 50, 6
-BLOCK_SETS = 500
+BLOCK_SETS, BLOCK_GRAMS = 500, 2_000_000
+HUBS = 8
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 ORDERS = np.random.default_rng(5).integers(1, 2**31, (2, BANDS * BAND_HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -89,17 +96,25 @@ class PrefixTree:
     """Sets of n-grams as paths from a common root, frequent n-grams first."""
 
     def __init__(self, sets: list[np.ndarray]):
-        grams, count = np.unique(np.concatenate(sets), return_counts=True)
+        grams, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        frequent = np.lexsort((grams, -count))
         rank = np.empty(len(grams), np.int64)
-        rank[np.lexsort((grams, -count))] = np.arange(len(grams))
+        rank[frequent] = np.arange(len(grams))
+        ranks, self.count = rank[gram], count[frequent]
         self.size = np.array([len(s) for s in sets])
-        self.paths = [np.sort(rank[np.searchsorted(grams, s)]) for s in sets]
+        self.paths = [np.sort(path) for path in np.split(ranks, np.cumsum(self.size)[:-1])]
         self.order = sorted(range(len(sets)), key=lambda i: self.paths[i].astype(">u4").tobytes())
-        # N-grams of a single set overlap with nothing and need no column.
+        # N-grams in at least one of 16 sets have a row of flags, the others a list of their sets;
+        # those of a single set overlap with nothing and need neither.
         self.columns = int((count > 1).sum())
-        self.member = np.zeros((self.columns, len(sets)), np.uint8)
+        self.flagged = int((count > max(1, len(sets) // 16)).sum())
+        self.member = np.zeros((self.flagged, len(sets)), np.uint8)
         for i, path in enumerate(self.paths):
-            self.member[path[path < self.columns], i] = 1
+            self.member[path[path < self.flagged], i] = 1
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.size)
+        listed = np.flatnonzero((ranks >= self.flagged) & (ranks < self.columns))
+        self.holders = owner[listed[np.argsort(ranks[listed], kind="stable")]]
+        self.begins = np.cumsum(self.count) - self.count - self.count[: self.flagged].sum()
         paths = [self.paths[i] for i in self.order]
         self.shared = np.array([0, *(self._agreed(x, y) for x, y in zip(paths, paths[1:])), 0])
 
@@ -109,6 +124,17 @@ class PrefixTree:
         differ = np.flatnonzero(x[:n] != y[:n])
         return int(differ[0]) if len(differ) else n
 
+    def _held(self, step: np.ndarray, active: np.ndarray) -> np.ndarray:
+        """How many of the n-grams ``step`` each ``active`` set holds."""
+        flagged, listed = np.split(step, [np.searchsorted(step, self.flagged)])
+        held = self.member[np.ix_(flagged, active)].sum(0, dtype=np.int64)
+        listed = listed[: np.searchsorted(listed, self.columns)]
+        if len(listed):
+            count = self.count[listed]
+            place = np.repeat(self.begins[listed] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            held += np.bincount(self.holders[place], minlength=len(self.paths))[active]
+        return held
+
     def links(self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each set and the sets whose intersection is ``percent`` of the union or more."""
         everyone = np.arange(len(self.paths))
@@ -118,9 +144,7 @@ class PrefixTree:
             below = self.shared[low + 1 : high]
             path = self.paths[self.order[low]]
             end = int(below.min()) if len(below) else len(path)
-            step = path[depth:end]
-            step = step[step < self.columns]
-            overlap = overlap + self.member[np.ix_(step, active)].sum(0, dtype=np.int64)
+            overlap = overlap + self._held(path[depth:end], active)
             sizes = self.size[self.order[low:high]]
             left = np.minimum(sizes.max() - end, self.size[active] - overlap)
             possible = (100 + percent) * (overlap + left) >= percent * (self.size[active] + sizes.min())
@@ -162,8 +186,7 @@ def _joined_clusters(percent: int):
             return pa.RecordBatch.from_arrays([pa.array([ids[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["x", "y"])
 
         for batch in batches:
-            keys, docs = list(zip(*(batch[c].to_pylist() for c in ("cluster", "i", "j")))), batch["doc_id"].to_pylist()
-            for k, doc, text in zip(keys, docs, batch["text"]):
+            for k, doc, text in zip(batch["task"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                 if k != key:
                     yield flush()
                     key, ids, sets = k, [], []
@@ -175,6 +198,56 @@ def _joined_clusters(percent: int):
     return join
 
 
+def _links(documents: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Links found in each task of ``tasks`` (``doc_id``, ``task``). Two tasks may share a number
+    by chance; they then run as one."""
+    gathered = documents.join(tasks, "doc_id").repartition("task").sortWithinPartitions("task")
+    return stored(gathered.mapInArrow(_joined_clusters(percent), "x long, y long"), "ngram-links")
+
+
+def _blocks() -> Column:
+    """How many blocks a group of rows with ``n_shingles`` makes."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_GRAMS)).cast("int")
+
+
+def _numbers(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _first_tasks(clusters: DataFrame) -> DataFrame:
+    """Each block of a cluster, with the cluster's documents that have the most candidates."""
+    hub = F.max_by(F.struct("doc_id", "part"), F.struct("candidates", "doc_id")).alias("hub")
+    hubs = clusters.where("parts > 1").groupBy("cluster", "parts", F.pmod(F.hash("doc_id"), F.lit(HUBS))).agg(hub)
+    hubs = hubs.select("hub.doc_id", "cluster", "hub.part", _numbers("parts").alias("other")).where("part != other")
+    tasks = clusters.select("doc_id", "cluster", "part").union(hubs.select("doc_id", "cluster", "other"))
+    return tasks.select("doc_id", F.xxhash64("cluster", "part").alias("task"))
+
+
+def _later_tasks(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks between the connected ``groups`` of each cluster. A group that fills a
+    block has its own blocks, which needn't meet each other; the small ones share blocks."""
+    grouped = clusters.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.select("doc_id", "cluster", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
+    sizes = grouped.groupBy("cluster", "group").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("grams"))
+    large = sizes.where((F.col("sets") >= BLOCK_SETS) | (F.col("grams") >= BLOCK_GRAMS))
+    large = large.select("cluster", "group", F.col("group").cast("string").alias("team"))
+    teamed = grouped.join(large, ["cluster", "group"], "left").withColumn("team", F.coalesce("team", F.lit("")))
+    teams = teamed.groupBy("cluster", "team").agg(_blocks().alias("parts"))
+    one, two = (teams.select("cluster", F.col("team").alias(t), F.col("parts").alias(f"{t}_parts")) for t in ("one", "two"))
+    meetings = one.join(two, "cluster").where("one < two or (one = '' and two = '')")
+
+    placed = teamed.join(teams, ["cluster", "team"])
+    placed = placed.select("doc_id", "cluster", "team", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
+    left = placed.withColumnRenamed("team", "one").join(meetings, ["cluster", "one"]).withColumn("other", _numbers("two_parts"))
+    right = placed.withColumnRenamed("team", "two").join(meetings.where("one != two"), ["cluster", "two"])
+    right = right.withColumn("other", _numbers("one_parts"))
+    same = F.col("one") == F.col("two")
+    i = F.when(same, F.least("part", "other")).otherwise(F.col("part"))
+    j = F.when(same, F.greatest("part", "other")).otherwise(F.col("other"))
+    left = left.select("doc_id", F.xxhash64("cluster", "one", "two", i, j).alias("task"))
+    return left.union(right.select("doc_id", F.xxhash64("cluster", "one", "two", "other", "part")))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document that links reach.
     Reads ``doc_id`` and ``text``."""
@@ -184,20 +257,21 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     # A set's first document stands for it; an empty set stands for itself.
     same = ["a", "b", "n_shingles"]
     firsts = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("s"))
-    bands = firsts.select("s.doc_id", F.posexplode("s.bands").alias("band", "value"))
-    met = bands.groupBy("band", "value").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    candidates = bands.join(met, ["band", "value"]).where("doc_id != first").select("doc_id", "first").distinct()
-    clusters = stored(connected_components(candidates, "doc_id", "first"), "ngram-clusters")
-
-    parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tasks = clusters.join(parts, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), part.alias("part"), "parts")
-    tasks = tasks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tasks = tasks.select("doc_id", "cluster", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
-    texts = documents.join(clusters.select(F.col("node").alias("doc_id")), "doc_id")
-    gathered = texts.join(tasks, "doc_id").repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j")
-    links = gathered.mapInArrow(_joined_clusters(percent), "x long, y long")
-    groups = connected_components(links, "x", "y")
+    bands = firsts.select("s.doc_id", "n_shingles", F.posexplode("s.bands").alias("band", "value"))
+    met = bands.groupBy("band", "value").agg(F.min("doc_id").alias("first"), F.count("*").alias("candidates")).where("candidates > 1")
+    met = bands.join(met, ["band", "value"]).groupBy("doc_id", "n_shingles", "first").agg(F.sum("candidates").alias("candidates"))
+    met = stored(met, "ngram-candidates")
+    clusters = connected_components(met.where("doc_id != first"), "doc_id", "first").toDF("doc_id", "cluster")
+    clusters = clusters.join(met.groupBy("doc_id", "n_shingles").agg(F.sum("candidates").alias("candidates")), "doc_id")
+    clusters = clusters.join(clusters.groupBy("cluster").agg(_blocks().alias("parts")), "cluster")
+    clusters = stored(clusters.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")), "ngram-clusters")
+
+    groups = connected_components(_links(documents, _first_tasks(clusters), percent), "x", "y")
+    cut = clusters.where("parts > 1")
+    if not cut.isEmpty():
+        groups = stored(groups, "ngram-groups")
+        links = _links(documents, _later_tasks(cut, groups), percent)
+        groups = connected_components(links.union(groups), "x", "y")
 
     firsts = firsts.select(*same, F.col("s.doc_id").alias("node")).join(groups, "node", "left")
     firsts = firsts.select(*same, F.coalesce("component", "node").alias("component_id"))
