@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from textlake.operators import classify
 from textlake.plans import models as P
 from textlake.plans.reports import landing_page_text
 from textlake.sources import tables as T
@@ -91,3 +92,20 @@ def test_drift_shares_sum_to_one_and_accuracy_beats_the_majority(spark, sf001, p
     test = [r for r in predictions if r.is_test and r.label is not None]
     assert total == len(test)
     assert right / total > max(0.6, majority_share(test))
+
+
+def test_terms_beyond_a_full_vocabulary_are_learned(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(classify, "VOCABULARY_SIZE", 2)
+    rare = {"travel": ["flight", "hotel", "cruise"], "garden": ["spade", "seeds", "hedge"]}
+    rows = [(f"buy cheap {word}", category) for category, words in rare.items() for word in words for _ in range(5)]
+    df = spark.createDataFrame(rows, "query string, category string")
+    labels = classify.index_labels(df)
+    model = classify.train(classify.attach_labels(df, labels), labels)
+    assert set(model.model.stages[0].vocabulary) == {"buy", "cheap"}
+    got = model.predict_category(df)
+    assert set(got.columns) == {*df.columns, "prediction", "predicted_category"}
+    assert all(r.category == r.predicted_category for r in got.collect())
+    # The features are stored and loaded with the model.
+    model.model.save(str(tmp_path / "model"))
+    model.model = type(model.model).load(str(tmp_path / "model"))
+    assert all(r.category == r.predicted_category for r in model.predict_category(df).collect())

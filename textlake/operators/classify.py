@@ -5,7 +5,9 @@
   table has one row per category, so it is small by construction.
 * Split: a hash bucket of ``line_id`` (``textlake.operators.rows.split_flag``), so every
   run and every cluster puts a line, its copies and its corrections on the same side.
-* Features: term counts of the query's tokens (``CountVectorizer``), or hashed TF-IDF.
+* Features: term counts of the query's tokens (``CountVectorizer``), or hashed TF-IDF. When the
+  vocabulary is full, every term also counts in one of ``SHARED_BUCKETS`` hashed buckets: terms
+  beyond the vocabulary are learned through these, and the model stays bounded.
 * Model: L2-regularised multinomial logistic regression (30 iterations, strength
   0.001), or a random forest.
 
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, VarianceThresholdSelector
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, VarianceThresholdSelector, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from textlake.operators.rows import split_flag
 from textlake.session import join_bounded
 
 VOCABULARY_SIZE = 262_144
+SHARED_BUCKETS = 65_536
 TFIDF_FEATURES = 262_144
 MAX_ITERATIONS = 30
 REGULARISATION = 0.001
@@ -64,7 +67,7 @@ class Classifier:
         """Add ``prediction`` (a label index) to every row; ``text`` names the column to
         read (the training query column by default)."""
         out = self.model.transform(df.withColumn("_tokens", tokens(text or self.query)))
-        return out.drop("_tokens", "_features", "_tf", "_idf", "rawPrediction", "probability")
+        return out.drop("_tokens", "_features", "_counts", "_shared", "_tf", "_idf", "rawPrediction", "probability")
 
     def predict_category(
         self, df: DataFrame, text: str | None = None, out: str = "predicted_category"
@@ -74,9 +77,18 @@ class Classifier:
         return join_bounded(self.predict(df, text), names, "prediction", "left")
 
 
-def _stages(features: str, model: str, seed: int) -> list:
+def _count_features(data: DataFrame) -> list:
+    counts = CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=1.0).fit(data)
+    if len(counts.vocabulary) < VOCABULARY_SIZE:
+        return [counts]
+    shared = HashingTF(inputCol="_tokens", outputCol="_shared", numFeatures=SHARED_BUCKETS)
+    both = VectorAssembler(inputCols=["_counts", "_shared"], outputCol="_features")
+    return [counts.setOutputCol("_counts"), shared, both]
+
+
+def _stages(data: DataFrame, features: str, model: str, seed: int) -> list:
     if features == "counts":
-        feat = [CountVectorizer(inputCol="_tokens", outputCol="_features", vocabSize=VOCABULARY_SIZE, minDF=1.0)]
+        feat = _count_features(data)
     elif features == "tfidf":
         # Buckets that never vary over the training rows (most of the 262,144 are never
         # hit) carry a zero coefficient in the model, so dropping them before the fit
@@ -128,7 +140,7 @@ def train(
     rows = labels.agg(F.sum("rows")).first()[0] or 0
     data = data.repartition(max(data.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = Pipeline(stages=_stages(features, model, seed)).fit(data)
+    fitted = Pipeline(stages=_stages(data, features, model, seed)).fit(data)
     data.unpersist()
     if model == "logistic":
         # With two categories the summary of the training holds the session, which can't be
