@@ -109,3 +109,27 @@ def test_terms_beyond_a_full_vocabulary_are_learned(spark, monkeypatch, tmp_path
     model.model.save(str(tmp_path / "model"))
     model.model = type(model.model).load(str(tmp_path / "model"))
     assert all(r.category == r.predicted_category for r in model.predict_category(df).collect())
+
+
+def test_a_large_model_is_fitted_without_the_optimiser_on_the_driver(spark, monkeypatch, tmp_path):
+    """It must predict what the regression fitted on the driver predicts, also when loaded again."""
+    words = {"travel": ["flight", "hotel", "cruise"], "garden": ["spade", "seeds", "hedge"], "music": ["guitar", "drum"]}
+    # Made-up queries, some without any word that tells the category.
+    rows = [(f"{a} {b}", c) for c, own in words.items() for a in ["buy", "cheap", *own] for b in own] + [("buy", "music"), ("", "travel")]
+    df = spark.createDataFrame(rows, "query string, category string")
+    labels = classify.index_labels(df)
+    data = classify.attach_labels(df, labels)
+    small = classify.train(data, labels)
+    monkeypatch.setattr(classify, "DRIVER_CELLS", 0)
+    monkeypatch.setattr(classify, "LogisticRegression", None)
+    monkeypatch.setattr(classify.softmax, "BLOCK_CELLS", 9)  # several blocks of features
+    large = classify.train(data, labels)
+
+    def predicted(model):
+        return sorted((r.query, r.predicted_category) for r in model.predict_category(df).collect())
+
+    expected = predicted(small)
+    assert predicted(large) == expected
+    large.model.save(str(tmp_path / "model"))
+    large.model = type(large.model).load(str(tmp_path / "model"))
+    assert predicted(large) == expected
