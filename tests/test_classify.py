@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from textlake.operators import classify
+from textlake.operators import classify, forest
 from textlake.plans import models as P
 from textlake.plans.reports import landing_page_text
 from textlake.sources import tables as T
@@ -133,3 +134,16 @@ def test_a_large_model_is_fitted_without_the_optimiser_on_the_driver(spark, monk
     large.model.save(str(tmp_path / "model"))
     large.model = type(large.model).load(str(tmp_path / "model"))
     assert predicted(large) == expected
+
+
+def test_forest_learns_from_the_terms_that_rows_hold(spark, tmp_path):
+    # A dense copy of these rows would take 8 TB.
+    size, rows = 1_000_000_000, []
+    for i in range(900):
+        held = {0: 1 + i % 2} if i % 3 else {}
+        rows.append((Vectors.sparse(size, held | {7 + i % 5: 1}), float(len(held) and held[0])))
+    data = spark.createDataFrame(rows, ["_features", "label"])
+    model = forest.fit(data, classes=3, terms=4, trees=20, depth=6, seed=1)
+    model.save(f"{tmp_path}/forest")
+    for used in (model, forest.ForestModel.load(f"{tmp_path}/forest")):
+        assert used.transform(data).where("prediction <> label").count() == 0
