@@ -169,6 +169,13 @@ def test_the_job_numbers_rows_of_a_file_without_ids(spark, tiny, tmp_path):
     assert sorted(D.read_written(spark, f"{tmp_path}/out", job.NUMBERED_SCHEMA).collect()) == rows
 
 
+def test_rows_of_a_single_file_are_computed_in_parallel(spark, tmp_path):
+    D.write_delimited(spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("task")), f"{tmp_path}/out", single_file=True)
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 1
+    rows = D.read_written(spark, f"{tmp_path}/out", StructType.fromDDL("id long, task int")).collect()
+    assert sorted(r.id for r in rows) == list(range(40)) and len({r.task for r in rows}) == 4
+
+
 def test_a_stop_leaves_the_old_output_whole(spark, tmp_path, monkeypatch):
     schema, out = StructType.fromDDL("n long"), f"{tmp_path}/out"
     read = lambda: [r.n for r in D.read_written(spark, out, schema).collect()]

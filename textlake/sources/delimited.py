@@ -86,11 +86,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", single_file: bool
     """Write ``df`` as delimited text with a header, replacing the folder ``path``. The one that
     stood there stays in a hidden folder beside it (see ``replace_folder``).
 
-    ``single_file`` gathers the output into one part file (one final task); by default
-    every partition writes its own file in parallel.
+    ``single_file`` gathers the output into one part file: the rows are computed in parallel, and
+    one final task only writes them. By default every partition writes its own file in parallel.
     """
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
     new = f"{beside(path)}.new-{uuid.uuid4().hex}"
     df.write.options(**_options(sep)).csv(new)
     replace_folder(df.sparkSession, new, path)
