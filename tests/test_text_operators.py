@@ -147,3 +147,8 @@ def test_row_filter_equals_the_report_filters(spark, sf001):
     assert sorted(R.filter_rows(df, "query", strict=True).collect()) == sorted(
         reports.filter_queries_strict(spark, sf001).collect()
     )
+
+
+def test_only_listed_words_are_counted_per_line(spark, tiny):
+    plan = P.lexicon_word_usage(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Join") : plan.index("Generate")]
