@@ -136,6 +136,24 @@ def test_a_large_model_is_fitted_without_the_optimiser_on_the_driver(spark, monk
     assert predicted(large) == expected
 
 
+def test_a_large_model_passes_through_the_driver_in_blocks_only(spark, monkeypatch):
+    whole = []
+    broadcast = type(spark.sparkContext).broadcast
+
+    def watched(context, value):
+        whole.append(getattr(value, "size", 0) if getattr(value, "ndim", 0) == 2 else 0)
+        return broadcast(context, value)
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", watched)
+    monkeypatch.setattr(classify.softmax, "BLOCK_CELLS", 9)
+    # A feature for each of three classes, and one that every vector holds more than 16 times in all.
+    rows = [(Vectors.sparse(12, {i % 3: 1, 5 + i % 2: 1, 11: 1 + i % 4}), float(i % 3)) for i in range(60)]
+    data = spark.createDataFrame(rows, ["_features", "label"]).repartition(2)
+    model = classify.softmax.fit(data, classes=3, max_iter=4, penalty=0.001)
+    assert model.transform(data).where("prediction <> label").count() == 0
+    assert 0 < max(whole) <= 9
+
+
 def test_forest_learns_from_the_terms_that_rows_hold(spark, tmp_path):
     # A dense copy of these rows would take 8 TB.
     size, rows = 1_000_000_000, []
