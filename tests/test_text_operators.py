@@ -152,3 +152,12 @@ def test_row_filter_equals_the_report_filters(spark, sf001):
 def test_only_listed_words_are_counted_per_line(spark, tiny):
     plan = P.lexicon_word_usage(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan[plan.index("Join") : plan.index("Generate")]
+
+
+def test_only_lines_with_listed_words_are_grouped(spark, tiny):
+    """Grouping every line first holds all queries in memory."""
+    from textlake.plans.text import lexicon_word_usage
+
+    plan = lexicon_word_usage(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    by_line = [line for line in plan.splitlines() if "Aggregate [line_id" in line]
+    assert len(by_line) == 1 and "entry" in by_line[0]
