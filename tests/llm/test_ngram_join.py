@@ -54,6 +54,14 @@ def test_groups_equal_all_pairs(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {g for _, g in got.values()} | {None}
 
 
+def test_few_texts_without_candidates_are_moved(spark):
+    df = spark.range(-5000, 5000).selectExpr("id as doc_id", "'x' as text")
+    wanted = df.where("doc_id % 100 = 0")
+    left = {r.doc_id for r in ngram_join.among(df, wanted.select("doc_id")).collect()}
+    assert left >= set(range(-5000, 5000, 100)) and len(left) < 400
+    assert ngram_join.among(df, wanted.limit(0)).isEmpty()
+
+
 def test_large_clusters_are_joined_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", 5)
     texts = corpus(4)

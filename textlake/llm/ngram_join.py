@@ -39,6 +39,7 @@ GRAM_WORDS = 5
 BANDS, BAND_HASHES = 50, 6
 BLOCK_SETS, BLOCK_GRAMS = 500, 2_000_000
 HUBS = 8
+MOST_FLAGS = 1 << 27
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 ORDERS = np.random.default_rng(5).integers(1, 2**31, (2, BANDS * BAND_HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -198,6 +199,19 @@ def _joined_clusters(percent: int):
     return join
 
 
+def among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` without nearly all whose ``doc_id`` isn't in ``ids``, so that a join with these
+    moves few other texts. Each id sets one of at most ``MOST_FLAGS`` bits (16 MB), which all
+    tasks get; documents that share a bit with an id stay too."""
+    flags = min(MOST_FLAGS, 64 * ids.count() + 1)
+    flag = F.pmod(F.xxhash64("doc_id"), F.lit(flags))
+    chunk, bit = F.bitmap_bucket_number(flag), F.bitmap_bit_position(flag)
+    chunks = ids.groupBy(chunk.alias("_chunk")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    marked = documents.join(F.broadcast(chunks), chunk == F.col("_chunk")).where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return marked.select(*all_columns(documents))
+
+
 def _links(documents: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
     """Links found in each task of ``tasks`` (``doc_id``, ``task``). Two tasks may share a number
     by chance; they then run as one."""
@@ -266,6 +280,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     clusters = clusters.join(clusters.groupBy("cluster").agg(_blocks().alias("parts")), "cluster")
     clusters = stored(clusters.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int")), "ngram-clusters")
 
+    documents = among(documents, clusters)
     groups = connected_components(_links(documents, _first_tasks(clusters), percent), "x", "y")
     cut = clusters.where("parts > 1")
     if not cut.isEmpty():
